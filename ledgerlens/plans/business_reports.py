@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import insights
+from ledgerlens.plans import reference_sql as rsql
 from ledgerlens.plans.pipeline import ALL_RULES, build_view, clean_dir, reconcile_dir
 
 
@@ -76,3 +77,46 @@ def approx_payment_delay_quantiles(spark: SparkSession, source_dir: str) -> Data
 def audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A repeatable sample of about 1% of order ids with all their order-view rows."""
     return insights.audit_sample(build_view(clean_dir(spark, source_dir)), 0.01, seed=7)
+
+
+# Reference SQL (DuckDB) stating what each report above returns.
+_ANY = rsql.ANY_FLAG
+CUSTOMER_ANOMALY_SUMMARY_SQL = rsql.with_flags(f"""SELECT customer_id, count(*) AS orders,
+  count(*) FILTER (WHERE {_ANY}) AS flagged_orders,
+  CAST(sum(success_sum) AS DECIMAL(28,4)) AS paid_sum, CAST(sum(refund_sum) AS DECIMAL(28,4)) AS refunded_sum,
+  CAST(sum(success_sum) - sum(refund_sum) AS DECIMAL(29,4)) AS net
+FROM flagged WHERE customer_id IS NOT NULL GROUP BY customer_id""")
+TOP_CUSTOMERS_NET_REVENUE_SQL = rsql.with_view("""SELECT CAST(row_number() OVER (ORDER BY net DESC, customer_id)
+  AS INTEGER) AS rank, customer_id, net FROM (
+  SELECT customer_id, CAST(sum(success_sum) - sum(refund_sum) AS DECIMAL(29,4)) AS net
+  FROM order_view WHERE customer_id IS NOT NULL GROUP BY customer_id)
+ORDER BY net DESC, customer_id LIMIT 20""")
+GATEWAY_DAILY_TOTALS_SQL = rsql.with_clean("""SELECT CAST(payment_datetime AS DATE) AS payment_date, gateway,
+  count(*) AS payments, CAST(coalesce(sum(paid_amount), 0) AS DECIMAL(28,4)) AS paid_sum
+FROM success WHERE payment_datetime IS NOT NULL GROUP BY 1, 2""")
+PAYMENT_STATUS_MIX_SQL = rsql.with_clean("""SELECT payment_status, count(*) AS payments,
+  CAST(coalesce(sum(paid_amount), 0) AS DECIMAL(28,4)) AS paid_sum,
+  coalesce(payment_status = 'SUCCESS', false) AS counted
+FROM clean_payments GROUP BY payment_status""")
+RULE_COOCCURRENCE_SQL = rsql.with_flags("\nUNION ALL\n".join(
+    f"SELECT '{a}' AS flag_a, '{b}' AS flag_b, count(*) FILTER (WHERE {a} AND {b}) AS both_true FROM flagged"
+    for i, a in enumerate(rsql.FLAG_NAMES) for b in rsql.FLAG_NAMES[i:]))
+WEEKDAY_HOUR_PROFILE_SQL = rsql.with_flags(f"""SELECT weekday, CAST(hour(order_datetime) AS INTEGER) AS hour,
+  count(*) AS orders, count(*) FILTER (WHERE {_ANY}) AS flagged_orders
+FROM flagged WHERE order_datetime IS NOT NULL GROUP BY 1, 2""")
+DAILY_FLAG_RATE_SQL = rsql.with_flags(f"""SELECT CAST(order_datetime AS DATE) AS date, count(*) AS orders,
+  count(*) FILTER (WHERE {_ANY}) AS flagged_orders,
+  CAST(count(*) FILTER (WHERE {_ANY}) AS DOUBLE) / count(*) AS flag_rate
+FROM flagged WHERE order_datetime IS NOT NULL GROUP BY 1""")
+REFUND_DELAY_HISTOGRAM_SQL = rsql.with_view("""SELECT CAST(floor((epoch_us(first_refund_time) - epoch_us(order_datetime))
+  / 86400000000.0) AS INTEGER) AS delay_days, count(*) AS orders
+FROM order_view WHERE order_datetime IS NOT NULL AND first_refund_time IS NOT NULL GROUP BY 1""")
+PAYMENT_ATTEMPTS_PER_ORDER_SQL = rsql.with_clean("""SELECT attempts, count(*) AS orders FROM (
+  SELECT o.order_id, CAST(coalesce(a.n, 0) AS BIGINT) AS attempts
+  FROM (SELECT DISTINCT order_id FROM clean_orders) o
+  LEFT JOIN (SELECT order_id, count(*) AS n FROM clean_payments GROUP BY order_id) a USING (order_id))
+GROUP BY attempts""")
+CHANNEL_SUMMARY_SQL = rsql.with_flags("""SELECT channel, count(*) AS orders,
+  count(*) FILTER (WHERE anomaly_payment_mismatch) AS mismatches,
+  CAST(sum(success_sum) - sum(refund_sum) AS DECIMAL(29,4)) AS net_revenue
+FROM flagged GROUP BY channel""")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cleaning
 from ledgerlens.functions.parsing import null_missing, parse_event_time, parse_money
 from ledgerlens.operators.quality import unparsable_values as unparsable
+from ledgerlens.plans import reference_sql as rsql
 from ledgerlens.plans.pipeline import SUMMER_WINDOW
 from ledgerlens.config import RunSettings
 from ledgerlens.schemas import AMOUNT, EVENT_TIME, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES
@@ -90,3 +91,50 @@ def unparsable_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per table and parsed column: present-but-unparsable texts and missing cells."""
     tables = read_shop_tables(spark, source_dir)
     return unparsable({t: tables.get(t) for t in TABLES})
+
+
+# Reference SQL (DuckDB) stating what each report above returns.
+CLEAN_ORDERS_SQL = rsql.with_clean("SELECT * FROM clean_orders")
+CLEAN_PAYMENTS_SQL = rsql.with_clean("SELECT * FROM clean_payments")
+CLEAN_REFUNDS_SQL = rsql.with_clean("SELECT * FROM clean_refunds")
+SUCCESSFUL_PAYMENTS_SQL = rsql.with_clean("SELECT * FROM success")
+FILTER_DATE_RANGE_SQL = f"WITH {rsql.cleaned_ctes('2025-06-15', '2025-07-15')}\nSELECT * FROM clean_orders"
+
+
+def _texts_sql(columns: dict[str, str], parse) -> str:
+    union = " UNION ALL ".join(f"SELECT {rsql.nul(c)} AS raw_text FROM {t}" for t, c in columns.items())
+    return f"SELECT raw_text, {parse('raw_text')} AS parsed FROM (SELECT DISTINCT raw_text FROM ({union}) WHERE raw_text IS NOT NULL)"
+
+
+PARSE_TIMESTAMPS_SQL = _texts_sql(EVENT_TIME, rsql.parse_time)
+PARSE_AMOUNTS_SQL = _texts_sql(AMOUNT, rsql.parse_amount)
+
+_TYPED_NAME = {ORDERS: "typed_orders", PAYMENTS: "typed_payments", REFUNDS: "typed_refunds"}
+_CLEAN_NAME = {ORDERS: "clean_orders", PAYMENTS: "clean_payments", REFUNDS: "clean_refunds"}
+CLEANING_AUDIT_SQL = rsql.with_clean("\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name,
+  (SELECT count(*) FROM {t}) AS raw_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS raw_distinct_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {_TYPED_NAME[t]})) AS typed_distinct_rows,
+  (SELECT count(*) FROM {_CLEAN_NAME[t]}) AS kept_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {_TYPED_NAME[t]})) - (SELECT count(*) FROM {_CLEAN_NAME[t]})
+    AS dropped_missing_key"""
+    for t in TABLES
+))
+
+
+def _unparsable_sql() -> str:
+    parts = []
+    for t in TABLES:
+        for c, parse in ((EVENT_TIME[t], rsql.parse_time), (AMOUNT[t], rsql.parse_amount)):
+            missing = f"({c} IS NULL OR {rsql.nul(c)} IS NULL)"
+            bad = f"(NOT {missing} AND {parse(c)} IS NULL)"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {bad}) AS bad_rows, "
+                f"count(DISTINCT CASE WHEN {bad} THEN {c} END) AS distinct_bad_texts, "
+                f"count(*) FILTER (WHERE {missing}) AS missing_rows FROM {t}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+UNPARSABLE_VALUES_SQL = _unparsable_sql()

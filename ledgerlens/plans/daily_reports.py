@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import explain, reports
+from ledgerlens.plans import reference_sql as rsql
 from ledgerlens.plans.pipeline import ALL_RULES, clean_dir, build_view, reconcile_dir
 
 # Columns a flagged-order preview sorts on, after which rows are distinct.
@@ -80,3 +81,42 @@ def preview_rows(flagged: DataFrame, n: int = 10) -> DataFrame:
     """First ``n`` rows sorted on the order columns (a top-n, not a full sort)."""
     return flagged.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
 
+
+
+# Reference SQL (DuckDB) stating what each report above returns.
+_MONEY = """count(*) AS orders_placed,
+  CAST(sum(success_sum) AS DECIMAL(28,4)) AS payments_success_sum,
+  CAST(sum(refund_sum) AS DECIMAL(28,4)) AS refunds_sum,
+  CAST(sum(success_sum) - sum(refund_sum) AS DECIMAL(29,4)) AS net_revenue"""
+_COUNTS = ",\n  ".join(f"count(*) FILTER (WHERE {f}) AS {f}" for f in rsql.FLAG_NAMES)
+DAILY_SUMMARY_SQL = rsql.with_view(
+    f"SELECT CAST(order_datetime AS DATE) AS date, {_MONEY} FROM order_view "
+    "WHERE order_datetime IS NOT NULL GROUP BY 1")
+DAILY_ANOMALY_COUNTS_SQL = rsql.with_flags(
+    f"SELECT CAST(order_datetime AS DATE) AS date, {_COUNTS} FROM flagged "
+    "WHERE order_datetime IS NOT NULL GROUP BY 1")
+_DAILY_REPORT = (
+    f"SELECT CAST(order_datetime AS DATE) AS date, {_MONEY}, {_COUNTS} FROM flagged "
+    "WHERE order_datetime IS NOT NULL GROUP BY 1")
+DAILY_REPORT_SQL = rsql.with_flags(_DAILY_REPORT)
+MONTHLY_REVENUE_SQL = rsql.with_view(
+    f"SELECT CAST(date_trunc('month', order_datetime) AS DATE) AS month, {_MONEY} FROM order_view "
+    "WHERE order_datetime IS NOT NULL GROUP BY 1")
+ANOMALY_TOTALS_SQL = rsql.with_flags("\nUNION ALL\n".join(
+    f"SELECT '{f}' AS flag, count(*) FILTER (WHERE {f}) AS true_count FROM flagged" for f in rsql.FLAG_NAMES))
+ROW_COUNTS_SQL = rsql.with_view(
+    "SELECT (SELECT count(*) FROM order_view) AS total_orders, (SELECT count(*) FROM clean_payments) AS "
+    "total_payments, (SELECT count(*) FROM clean_refunds) AS total_refunds, "
+    "(SELECT count(*) FROM order_view) AS filtered_orders")
+_STAT_COLUMNS = ("orders_placed", "payments_success_sum", "refunds_sum", "net_revenue") + rsql.FLAG_NAMES
+SUMMARY_STATISTICS_SQL = rsql.with_flags(
+    f"SELECT * FROM (WITH daily AS ({_DAILY_REPORT})\n" + "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean,
+  stddev_samp(CAST({c} AS DOUBLE)) AS std, min(CAST({c} AS DOUBLE)) AS min,
+  quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS q50,
+  quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75, max(CAST({c} AS DOUBLE)) AS max FROM daily"""
+        for c in _STAT_COLUMNS) + ")")
+PREVIEW_DAYS_SQL = rsql.with_flags(f"SELECT * FROM ({_DAILY_REPORT}) ORDER BY date LIMIT 10")
+PREVIEW_ANOMALIES_SQL = rsql.with_flags(
+    f"SELECT * FROM flagged WHERE {rsql.ANY_FLAG} ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in PREVIEW_ORDER) + " LIMIT 10")

@@ -17,6 +17,7 @@ from ledgerlens.operators.quantiles import Fences, amount_fences
 from ledgerlens.operators.reports import flagged_rows
 from ledgerlens.operators.rules import flag_anomalies, flag_count
 from ledgerlens.schemas import FLAG_COLUMNS
+from ledgerlens.plans import reference_sql as rsql
 from ledgerlens.plans.pipeline import ALL_RULES, SUMMER_WINDOW, build_view, clean_dir, reconcile_dir
 from ledgerlens.plans.cleaning_reports import clean_orders, clean_refunds, successful_payments
 
@@ -156,3 +157,44 @@ def rule_weekend(spark: SparkSession, source_dir: str) -> DataFrame:
     hits = _rule_hits(RunSettings(weekend=True), "anomaly_weekend", spark, source_dir,
                       "order_id", "order_datetime", "weekday")
     return hits.withColumn("day_name", day_name(F.col("order_datetime")))
+
+
+# Reference SQL (DuckDB) stating what each report above returns.
+_DEFAULTS = dict(offhours=None, weekend=False)
+PAYMENT_TOTALS_SQL = rsql.with_view("SELECT order_id, success_sum, first_success_time FROM paid")
+GATEWAY_SETS_SQL = rsql.with_view("SELECT order_id, gateways_used FROM paid")
+REFUND_TOTALS_SQL = rsql.with_view("SELECT * FROM refunded")
+ORDER_VIEW_SQL = rsql.with_view("SELECT * FROM order_view")
+AMOUNT_QUARTILES_SQL = rsql.with_flags("SELECT q1, q3, iqr, lower_fence, upper_fence, amount_count FROM fences")
+FLAGGED_VIEW_SQL = rsql.with_flags("SELECT * FROM flagged", **_DEFAULTS)
+FLAGGED_VIEW_ALL_RULES_SQL = rsql.with_flags("SELECT * FROM flagged")
+FLAGGED_ORDERS_SQL = rsql.with_flags(f"SELECT * FROM flagged WHERE {rsql.ANY_FLAG}")
+ORDER_VIEW_DATE_RANGE_SQL = rsql.with_flags("SELECT * FROM flagged", date_from="2025-06-15", date_to="2025-07-15")
+_COUNT = " + ".join(f"CAST({f} AS INTEGER)" for f in rsql.FLAG_NAMES)
+_NAMES = "list_filter([" + ", ".join(f"CASE WHEN {f} THEN '{f}' END" for f in rsql.FLAG_NAMES) + "], lambda x: x IS NOT NULL)"
+MULTI_FLAG_ORDERS_SQL = rsql.with_flags(
+    f"SELECT order_id, customer_id, order_amount, {_COUNT} AS flag_count, {_NAMES} AS flags "
+    f"FROM flagged WHERE {_COUNT} >= 3"
+)
+RULE_PAYMENT_MISMATCH_SQL = rsql.with_flags(
+    "SELECT order_id, order_amount, success_sum FROM flagged WHERE anomaly_payment_mismatch", **_DEFAULTS)
+RULE_OVER_REFUND_SQL = rsql.with_flags(
+    "SELECT order_id, order_amount, refund_sum FROM flagged WHERE anomaly_over_refund", **_DEFAULTS)
+RULE_LATE_REFUND_SQL = rsql.with_flags(
+    "SELECT order_id, order_datetime, first_refund_time FROM flagged WHERE anomaly_late_refund", **_DEFAULTS)
+RULE_MULTIGATEWAY_SQL = rsql.with_flags(
+    "SELECT order_id, gateways_used FROM flagged WHERE anomaly_multigateway", **_DEFAULTS)
+RULE_OUTLIER_AMOUNT_SQL = rsql.with_flags(
+    "SELECT order_id, order_amount, lower_fence, upper_fence FROM flagged CROSS JOIN fences "
+    "WHERE anomaly_outlier_amount", **_DEFAULTS)
+RULE_INVALID_AMOUNT_SQL = rsql.with_flags(
+    "SELECT order_id, order_amount, success_sum, refund_sum FROM flagged WHERE anomaly_invalid_amount", **_DEFAULTS)
+RULE_OFFHOURS_SQL = rsql.with_flags(
+    "SELECT order_id, order_datetime, hour, minute FROM flagged WHERE anomaly_offhours",
+    offhours=(21 * 60, 9 * 60), weekend=False)
+RULE_OFFHOURS_DAYTIME_SQL = rsql.with_flags(
+    "SELECT order_id, order_datetime, hour, minute FROM flagged WHERE anomaly_offhours",
+    offhours=(9 * 60, 17 * 60), weekend=False)
+RULE_WEEKEND_SQL = rsql.with_flags(
+    "SELECT order_id, order_datetime, weekday, dayname(order_datetime) AS day_name FROM flagged "
+    "WHERE anomaly_weekend", offhours=None, weekend=True)
