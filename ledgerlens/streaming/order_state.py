@@ -1,0 +1,145 @@
+"""Incremental maintenance of the order view from batches of newly loaded rows.
+
+``OrderViewState.apply`` merges one batch of raw orders, payments and refunds:
+
+1. the batch's rows are cleaned row by row (tokens, parsing, required ids)
+   and stored as that batch's partition of the row store;
+2. the order ids the batch touches are recomputed from *all* their stored
+   rows up to this batch, deduplicated as whole rows, so a repeat arriving in
+   a later batch still counts once;
+3. the recomputed view rows replace every row of the touched ids.
+
+Each step overwrites only this batch's partitions, so applying a batch again
+after a stop leaves the state unchanged.  Derived per-order tables (daily
+figures, alerts) are refreshed for the touched keys in the same way.
+
+Work per batch is proportional to the batch plus the stored rows of the ids
+it touches (read through a semi-join), not to untouched history.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlens.operators import cleaning, reconcile
+from ledgerlens.operators.reports import daily_summary
+from ledgerlens.operators.rules import late_refund
+from ledgerlens.schemas import MONEY_NET, MONEY_SUM, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES, clean_schema
+from ledgerlens.streaming.versioned import BATCH, VersionedTable
+
+VIEW_SCHEMA = T.StructType(
+    list(clean_schema(ORDERS).fields)
+    + [
+        T.StructField("success_sum", MONEY_SUM),
+        T.StructField("first_success_time", T.TimestampNTZType()),
+        T.StructField("gateways_used", T.ArrayType(T.StringType())),
+        T.StructField("refund_sum", MONEY_SUM),
+        T.StructField("first_refund_time", T.TimestampNTZType()),
+    ]
+)
+DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("orders_placed", T.LongType()),
+        T.StructField("payments_success_sum", MONEY_SUM),
+        T.StructField("refunds_sum", MONEY_SUM),
+        T.StructField("net_revenue", MONEY_NET),
+    ]
+)
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType()),
+        T.StructField("order_datetime", T.TimestampNTZType()),
+        T.StructField("first_refund_time", T.TimestampNTZType()),
+    ]
+)
+
+
+def row_clean(raw: DataFrame, table: str) -> DataFrame:
+    """Per-row part of cleaning (tokens, parsing, required ids); dedup happens on read."""
+    present = F.lit(True)
+    for k in REQUIRED_KEYS[table]:
+        present = present & F.col(k).isNotNull()
+    return cleaning.typed_rows(raw, table).where(present)
+
+
+class OrderViewState:
+    """Stored rows, order view and derived tables under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str, *, daily: bool = False, late_alerts: bool = False):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.view = VersionedTable(spark, f"{self.root}/view", ["order_id"], VIEW_SCHEMA)
+        self.daily = VersionedTable(spark, f"{self.root}/daily", ["date"], DAILY_SCHEMA) if daily else None
+        self.alerts = VersionedTable(spark, f"{self.root}/alerts", ["order_id"], ALERT_SCHEMA) if late_alerts else None
+
+    def rows_path(self, table: str) -> str:
+        return f"{self.root}/rows/{table}"
+
+    def stored_rows(self, table: str, upto: int | None = None) -> DataFrame:
+        """Distinct cleaned rows stored for ``table`` (as of batch ``upto``)."""
+        schema = T.StructType(list(clean_schema(table).fields) + [T.StructField(BATCH, T.LongType())])
+        try:
+            rows = self.spark.read.schema(schema).parquet(self.rows_path(table))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], clean_schema(table))
+            raise
+        if upto is not None:
+            rows = rows.where(F.col(BATCH) <= upto)
+        return rows.drop(BATCH).dropDuplicates()
+
+    def apply(self, batch: int, orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> None:
+        """Merge one batch of raw rows (raw export schemas) as version ``batch``."""
+        raw = {ORDERS: orders, PAYMENTS: payments, REFUNDS: refunds}
+        for table in TABLES:
+            row_clean(raw[table], table).write.mode("overwrite").parquet(f"{self.rows_path(table)}/{BATCH}={batch}")
+        touched = None
+        for table in TABLES:
+            ids = self.spark.read.parquet(f"{self.rows_path(table)}/{BATCH}={batch}").select("order_id")
+            touched = ids if touched is None else touched.unionByName(ids)
+        touched = touched.distinct()
+        rows = {t: self.stored_rows(t, batch).join(touched, "order_id", "left_semi") for t in TABLES}
+        view = reconcile.order_view(rows[ORDERS], cleaning.successful_payments(rows[PAYMENTS]), rows[REFUNDS])
+        previous = self.view.current(batch - 1, keys=touched) if self.daily is not None else None
+        self.view.write(batch, view, touched)
+        new_view = self.view.written(batch)
+        if self.daily is not None:
+            self._refresh_daily(batch, previous, new_view)
+        if self.alerts is not None:
+            late = new_view.where(late_refund()).select(*[f.name for f in ALERT_SCHEMA])
+            self.alerts.write(batch, late, touched)
+
+    def _refresh_daily(self, batch: int, previous: DataFrame, new_view: DataFrame) -> None:
+        """New day figures = stored figures + figures of the new rows - those of the replaced rows."""
+        sign_new = daily_summary(new_view).withColumn("sign", F.lit(1))
+        sign_old = daily_summary(previous).withColumn("sign", F.lit(-1))
+        delta = sign_new.unionByName(sign_old)
+        days = delta.select("date").distinct()
+        stored = self.daily.current(batch - 1, keys=days).withColumn("sign", F.lit(1))
+        merged = stored.unionByName(delta).groupBy("date").agg(
+            F.sum(F.col("orders_placed") * F.col("sign")).alias("orders_placed"),
+            F.sum(F.col("payments_success_sum") * F.col("sign")).cast(MONEY_SUM).alias("payments_success_sum"),
+            F.sum(F.col("refunds_sum") * F.col("sign")).cast(MONEY_SUM).alias("refunds_sum"),
+        )
+        merged = merged.where(F.col("orders_placed") > 0).withColumn(
+            "net_revenue", (F.col("payments_success_sum") - F.col("refunds_sum")).cast(MONEY_NET)
+        )
+        self.daily.write(batch, merged.select(*[f.name for f in DAILY_SCHEMA]), days)
+
+    def current_view(self) -> DataFrame:
+        return self.view.current()
+
+    def current_daily(self) -> DataFrame:
+        return self.daily.current()
+
+    def current_alerts(self) -> DataFrame:
+        return self.alerts.current()
+
+    def orphan_payments(self) -> DataFrame:
+        """Stored payments whose order id has no stored order row."""
+        orders = self.stored_rows(ORDERS).select("order_id").distinct()
+        payments = self.stored_rows(PAYMENTS)
+        return payments.join(orders, "order_id", "left_anti").select(*payments.columns)

@@ -1,0 +1,90 @@
+"""Tables kept as a log of batch-numbered versions, resolved to the latest per key.
+
+Each batch writes only the keys it touched, into its own ``batch=N`` folder
+in overwrite mode, so writing a batch again (after a stop, or when a stream
+replays a micro-batch) leaves the table unchanged.  A reader takes, per key,
+the rows of the latest batch that touched the key.  Keys touched without any
+current rows are recorded as tombstone rows (``present = false``), so a
+withdrawn row disappears from the current table.
+
+Resolving the latest version is a grouping on the key with partial
+aggregation followed by a join, so a key with many versions or rows does not
+gather in one task before the shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "batch"
+PRESENT = "present"
+
+
+class VersionedTable:
+    """A per-key table stored as batch-numbered versions under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+
+    def batch_path(self, batch: int) -> str:
+        return f"{self.path}/{BATCH}={batch}"
+
+    def write(self, batch: int, rows: DataFrame, touched: DataFrame) -> None:
+        """Replace the rows of every key in ``touched`` by ``rows`` as version ``batch``.
+
+        ``touched`` holds the key columns; keys in ``touched`` without rows get a tombstone.
+        """
+        live = rows.select(*[F.col(f.name) for f in self.schema]).withColumn(PRESENT, F.lit(True))
+        have = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
+        cond = F.lit(True)
+        for k in self.keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        gone = touched.select(*self.keys).distinct().join(have, cond, "left_anti")
+        others = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema if f.name not in self.keys]
+        tombstones = gone.select(*[F.col(k) for k in self.keys], *others).select(
+            *[f.name for f in self.schema]
+        ).withColumn(PRESENT, F.lit(False))
+        live.unionByName(tombstones).write.mode("overwrite").parquet(self.batch_path(batch))
+
+    def _versions(self, upto: int | None = None) -> DataFrame | None:
+        full = T.StructType(list(self.schema.fields) + [T.StructField(PRESENT, T.BooleanType())])
+        try:
+            log = self.spark.read.schema(
+                T.StructType(list(full.fields) + [T.StructField(BATCH, T.LongType())])
+            ).parquet(self.path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        if upto is not None:
+            log = log.where(F.col(BATCH) <= upto)
+        return log
+
+    def written(self, batch: int) -> DataFrame:
+        """The live rows written as version ``batch``."""
+        full = T.StructType(list(self.schema.fields) + [T.StructField(PRESENT, T.BooleanType())])
+        rows = self.spark.read.schema(full).parquet(self.batch_path(batch))
+        return rows.where(F.col(PRESENT)).select(*[f.name for f in self.schema])
+
+    def current(self, upto: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The live rows of the latest version of every key (optionally as of batch ``upto``).
+
+        With ``keys``, only those keys are resolved; the log is narrowed by a
+        semi-join before the grouping.
+        """
+        log = self._versions(upto)
+        if log is None:
+            return self.spark.createDataFrame([], self.schema)
+        if keys is not None:
+            log = log.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+        latest = log.groupBy(*self.keys).agg(F.max(BATCH).alias("_latest"))
+        latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys], "_latest")
+        cond = F.col(BATCH) == F.col("_latest")
+        for k in self.keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        return log.join(latest, cond, "left_semi").where(F.col(PRESENT)).select(*[f.name for f in self.schema])
