@@ -1,44 +1,68 @@
 """Incremental maintenance of the order view from batches of newly loaded rows.
 
-``OrderViewState.apply`` merges one batch of raw orders, payments and refunds:
+The state is one log under ``root/log``, partitioned by batch number.  Batch
+``N`` holds:
 
-1. the batch's rows are cleaned row by row (tokens, parsing, required ids)
-   and stored as that batch's partition of the row store;
-2. the order ids the batch touches are recomputed from *all* their stored
-   rows up to this batch, deduplicated as whole rows, so a repeat arriving in
-   a later batch still counts once;
-3. the recomputed view rows replace every row of the touched ids.
+- the batch's *new* distinct cleaned rows of orders, payments and refunds
+  (``kind`` = table name): rows are cleaned row by row, made distinct within
+  the batch, and rows already stored for the touched order ids are removed,
+  so a whole-row repeat arriving in a later batch counts once;
+- one ``totals`` row per order id the batch touches: the previous totals of
+  the id merged with the totals of its new rows (sums added, earliest times
+  kept, gateway sets united).
 
-Each step overwrites only this batch's partitions, so applying a batch again
-after a stop leaves the state unchanged.  Derived per-order tables (daily
-figures, alerts) are refreshed for the touched keys in the same way.
+The current view is the stored order rows joined to the latest totals of
+their id.  A merge is one write job whose work is proportional to the batch
+plus the stored state of the ids it touches.  It writes only its own
+``batch=N`` folder in overwrite mode and reads only earlier batches, so
+applying a batch again after a stop leaves the state unchanged.
 
-Work per batch is proportional to the batch plus the stored rows of the ids
-it touches (read through a semi-join), not to untouched history.
+Optional derived tables, refreshed for the touched keys after each merge:
+daily revenue figures (by deltas of the replaced and new view rows) and
+late-refund alerts (with tombstones for withdrawn alerts).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import cleaning, reconcile
+from ledgerlens.operators import cleaning
+from ledgerlens.operators.reconcile import sorted_gateways
 from ledgerlens.operators.reports import daily_summary
 from ledgerlens.operators.rules import late_refund
 from ledgerlens.schemas import MONEY_NET, MONEY_SUM, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES, clean_schema
 from ledgerlens.streaming.versioned import BATCH, VersionedTable
 
-VIEW_SCHEMA = T.StructType(
-    list(clean_schema(ORDERS).fields)
-    + [
-        T.StructField("success_sum", MONEY_SUM),
-        T.StructField("first_success_time", T.TimestampNTZType()),
-        T.StructField("gateways_used", T.ArrayType(T.StringType())),
-        T.StructField("refund_sum", MONEY_SUM),
-        T.StructField("first_refund_time", T.TimestampNTZType()),
-    ]
-)
+KIND = "kind"
+TOTALS = "totals"
+
+TOTAL_FIELDS = [
+    T.StructField("success_sum", MONEY_SUM),
+    T.StructField("first_success_time", T.TimestampNTZType()),
+    T.StructField("gateways_used", T.ArrayType(T.StringType())),
+    T.StructField("refund_sum", MONEY_SUM),
+    T.StructField("first_refund_time", T.TimestampNTZType()),
+]
+VIEW_SCHEMA = T.StructType(list(clean_schema(ORDERS).fields) + TOTAL_FIELDS)
+
+
+def _wide_fields() -> list[T.StructField]:
+    seen, fields = set(), []
+    for t in TABLES:
+        for f in clean_schema(t).fields:
+            if f.name not in seen:
+                seen.add(f.name)
+                fields.append(f)
+    return fields
+
+
+WIDE_FIELDS = _wide_fields()
+LOG_FIELDS = [T.StructField(KIND, T.StringType())] + WIDE_FIELDS + TOTAL_FIELDS
+LOG_SCHEMA = T.StructType(LOG_FIELDS + [T.StructField(BATCH, T.LongType())])
+
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -58,55 +82,191 @@ ALERT_SCHEMA = T.StructType(
 
 
 def row_clean(raw: DataFrame, table: str) -> DataFrame:
-    """Per-row part of cleaning (tokens, parsing, required ids); dedup happens on read."""
+    """Per-row part of cleaning (tokens, parsing, required ids); dedup happens in the merge."""
     present = F.lit(True)
     for k in REQUIRED_KEYS[table]:
         present = present & F.col(k).isNotNull()
     return cleaning.typed_rows(raw, table).where(present)
 
 
+def _as_log(df: DataFrame, kind: str, keep: list[str] = ()) -> DataFrame:
+    """``df`` on the log's column set, tagged with ``kind``; ``keep`` columns are carried along."""
+    have = set(df.columns)
+    return df.select(
+        F.lit(kind).alias(KIND),
+        *[(F.col(f.name) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name) for f in LOG_FIELDS[1:]],
+        *[F.col(c).cast("long") if c == BATCH else F.col(c) for c in keep],
+    )
+
+
+def _union_sorted(a: Column, b: Column) -> Column:
+    """Union of two sorted gateway sets (null member last); null when both are null."""
+    merged = F.array_sort(F.array_distinct(F.concat(F.coalesce(a, F.array()), F.coalesce(b, F.array()))))
+    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(merged)
+
+
 class OrderViewState:
-    """Stored rows, order view and derived tables under one folder."""
+    """Stored rows, per-order totals and derived tables under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, *, daily: bool = False, late_alerts: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.view = VersionedTable(spark, f"{self.root}/view", ["order_id"], VIEW_SCHEMA)
+        self.log_path = f"{self.root}/log"
         self.daily = VersionedTable(spark, f"{self.root}/daily", ["date"], DAILY_SCHEMA) if daily else None
         self.alerts = VersionedTable(spark, f"{self.root}/alerts", ["order_id"], ALERT_SCHEMA) if late_alerts else None
 
-    def rows_path(self, table: str) -> str:
-        return f"{self.root}/rows/{table}"
+    # Reading the log -------------------------------------------------------
 
-    def stored_rows(self, table: str, upto: int | None = None) -> DataFrame:
-        """Distinct cleaned rows stored for ``table`` (as of batch ``upto``)."""
-        schema = T.StructType(list(clean_schema(table).fields) + [T.StructField(BATCH, T.LongType())])
+    def _log(self, before: int | None = None, upto: int | None = None) -> DataFrame:
         try:
-            rows = self.spark.read.schema(schema).parquet(self.rows_path(table))
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], clean_schema(table))
+                return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
+        if before is not None:
+            log = log.where(F.col(BATCH) < before)
         if upto is not None:
-            rows = rows.where(F.col(BATCH) <= upto)
-        return rows.drop(BATCH).dropDuplicates()
+            log = log.where(F.col(BATCH) <= upto)
+        return log
+
+    @staticmethod
+    def _latest_totals(log: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+        totals = log.where(F.col(KIND) == TOTALS)
+        if ids is not None:
+            totals = totals.join(ids, "order_id", "left_semi")
+        latest = totals.groupBy("order_id").agg(F.max(BATCH).alias(BATCH))
+        return totals.join(latest, ["order_id", BATCH]).select("order_id", *[f.name for f in TOTAL_FIELDS])
+
+    @staticmethod
+    def _view(order_rows: DataFrame, totals: DataFrame) -> DataFrame:
+        joined = order_rows.join(totals, "order_id", "left")
+        zero = F.lit(0).cast(MONEY_SUM)
+        return joined.select(
+            *[F.col(f.name) for f in clean_schema(ORDERS).fields],
+            F.coalesce("success_sum", zero).alias("success_sum"),
+            "first_success_time",
+            "gateways_used",
+            F.coalesce("refund_sum", zero).alias("refund_sum"),
+            "first_refund_time",
+        )
+
+    @staticmethod
+    def _rows(log: DataFrame, table: str) -> DataFrame:
+        return log.where(F.col(KIND) == table).select(*[f.name for f in clean_schema(table).fields])
+
+    def stored_rows(self, table: str, upto: int | None = None) -> DataFrame:
+        """Distinct cleaned rows stored for ``table`` (as of batch ``upto``)."""
+        return self._rows(self._log(upto=upto), table)
+
+    def current_view(self, upto: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """The order view as of batch ``upto`` (all batches by default), optionally for some ids."""
+        log = self._log(upto=upto)
+        orders = self._rows(log, ORDERS)
+        if ids is not None:
+            orders = orders.join(ids, "order_id", "left_semi")
+        return self._view(orders, self._latest_totals(log, ids))
+
+    # Merging a batch -------------------------------------------------------
 
     def apply(self, batch: int, orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> None:
         """Merge one batch of raw rows (raw export schemas) as version ``batch``."""
         raw = {ORDERS: orders, PAYMENTS: payments, REFUNDS: refunds}
+        cleaned = None
         for table in TABLES:
-            row_clean(raw[table], table).write.mode("overwrite").parquet(f"{self.rows_path(table)}/{BATCH}={batch}")
-        touched = None
+            part = _as_log(row_clean(raw[table], table), table)
+            cleaned = part if cleaned is None else cleaned.unionByName(part)
+        cleaned = cleaned.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = cleaned.select("order_id").distinct()
+            earlier = self._log(before=batch)
+            stored = earlier.where(F.col(KIND) != TOTALS).join(touched, "order_id", "left_semi").drop(BATCH)
+            new_rows = cleaned.subtract(stored)
+            previous = self._latest_totals(earlier, touched)
+            new_totals = self._merge_totals(touched, previous, new_rows)
+            new_rows.unionByName(_as_log(new_totals, TOTALS)).write.mode("overwrite").parquet(
+                f"{self.log_path}/{BATCH}={batch}"
+            )
+            if self.daily is not None or self.alerts is not None:
+                self._refresh_derived(batch, touched)
+        finally:
+            cleaned.unpersist()
+
+    @staticmethod
+    def _merge_totals(touched: DataFrame, previous: DataFrame, new_rows: DataFrame) -> DataFrame:
+        success = new_rows.where((F.col(KIND) == PAYMENTS) & (F.col("payment_status") == "SUCCESS"))
+        paid = success.groupBy("order_id").agg(
+            F.sum("paid_amount").alias("d_paid"),
+            F.min("payment_datetime").alias("d_first_paid"),
+            sorted_gateways().alias("d_gateways"),
+        )
+        refunded = new_rows.where(F.col(KIND) == REFUNDS).groupBy("order_id").agg(
+            F.sum("refund_amount").alias("d_refund"), F.min("refund_datetime").alias("d_first_refund")
+        )
+        merged = touched.join(previous, "order_id", "left").join(paid, "order_id", "left").join(
+            refunded, "order_id", "left"
+        )
+        zero = F.lit(0)
+        return merged.select(
+            "order_id",
+            (F.coalesce("success_sum", zero) + F.coalesce("d_paid", zero)).cast(MONEY_SUM).alias("success_sum"),
+            F.least("first_success_time", "d_first_paid").alias("first_success_time"),
+            _union_sorted(F.col("gateways_used"), F.col("d_gateways")).alias("gateways_used"),
+            (F.coalesce("refund_sum", zero) + F.coalesce("d_refund", zero)).cast(MONEY_SUM).alias("refund_sum"),
+            F.least("first_refund_time", "d_first_refund").alias("first_refund_time"),
+        )
+
+    def backfill(self, batches: dict[str, DataFrame]) -> None:
+        """Write the versions of many batches at once, as applying them in order would.
+
+        ``batches`` maps each table to its raw rows with an extra ``batch``
+        column (the batch that loaded the row).  Version ``N`` depends only on
+        rows loaded up to ``N``, so the sequential fold becomes a running
+        aggregate: each distinct row is stored in the batch of its first
+        appearance, and each (order id, batch that touched it) gets the totals
+        of all rows first seen up to that batch, computed by a window over
+        that order's batches.  The window holds at most one row per batch for
+        an order, so its size is bounded by the number of batches, however
+        many rows the order has.
+        """
+        tagged = None
         for table in TABLES:
-            ids = self.spark.read.parquet(f"{self.rows_path(table)}/{BATCH}={batch}").select("order_id")
-            touched = ids if touched is None else touched.unionByName(ids)
-        touched = touched.distinct()
-        rows = {t: self.stored_rows(t, batch).join(touched, "order_id", "left_semi") for t in TABLES}
-        view = reconcile.order_view(rows[ORDERS], cleaning.successful_payments(rows[PAYMENTS]), rows[REFUNDS])
-        previous = self.view.current(batch - 1, keys=touched) if self.daily is not None else None
-        self.view.write(batch, view, touched)
-        new_view = self.view.written(batch)
+            part = _as_log(row_clean(batches[table], table), table, keep=[BATCH])
+            tagged = part if tagged is None else tagged.unionByName(part)
+        log_cols = [f.name for f in LOG_FIELDS]
+        first = tagged.groupBy(*log_cols).agg(F.min(BATCH).alias(BATCH))
+        touched = tagged.select("order_id", BATCH).distinct()
+        success = first.where((F.col(KIND) == PAYMENTS) & (F.col("payment_status") == "SUCCESS"))
+        paid = success.groupBy("order_id", BATCH).agg(
+            F.sum("paid_amount").alias("d_paid"),
+            F.min("payment_datetime").alias("d_first_paid"),
+            sorted_gateways().alias("d_gateways"),
+        )
+        refunded = first.where(F.col(KIND) == REFUNDS).groupBy("order_id", BATCH).agg(
+            F.sum("refund_amount").alias("d_refund"), F.min("refund_datetime").alias("d_first_refund")
+        )
+        steps = touched.join(paid, ["order_id", BATCH], "full").join(refunded, ["order_id", BATCH], "full")
+        w = Window.partitionBy("order_id").orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        named = F.flatten(F.collect_list("d_gateways").over(w))
+        running = steps.select(
+            "order_id", BATCH,
+            F.coalesce(F.sum("d_paid").over(w), F.lit(0)).cast(MONEY_SUM).alias("success_sum"),
+            F.min("d_first_paid").over(w).alias("first_success_time"),
+            F.when(F.count("d_gateways").over(w) > 0, F.array_sort(F.array_distinct(named))).alias("gateways_used"),
+            F.coalesce(F.sum("d_refund").over(w), F.lit(0)).cast(MONEY_SUM).alias("refund_sum"),
+            F.min("d_first_refund").over(w).alias("first_refund_time"),
+        )
+        totals = running.join(touched, ["order_id", BATCH], "left_semi")
+        out = first.unionByName(_as_log(totals, TOTALS, keep=[BATCH]))
+        (
+            out.repartitionByRange(BATCH, "order_id")
+            .write.mode("overwrite").partitionBy(BATCH).parquet(self.log_path)
+        )
+
+    def _refresh_derived(self, batch: int, touched: DataFrame) -> None:
+        new_view = self.current_view(upto=batch, ids=touched)
         if self.daily is not None:
+            previous = self.current_view(upto=batch - 1, ids=touched)
             self._refresh_daily(batch, previous, new_view)
         if self.alerts is not None:
             late = new_view.where(late_refund()).select(*[f.name for f in ALERT_SCHEMA])
@@ -114,9 +274,9 @@ class OrderViewState:
 
     def _refresh_daily(self, batch: int, previous: DataFrame, new_view: DataFrame) -> None:
         """New day figures = stored figures + figures of the new rows - those of the replaced rows."""
-        sign_new = daily_summary(new_view).withColumn("sign", F.lit(1))
-        sign_old = daily_summary(previous).withColumn("sign", F.lit(-1))
-        delta = sign_new.unionByName(sign_old)
+        delta = daily_summary(new_view).withColumn("sign", F.lit(1)).unionByName(
+            daily_summary(previous).withColumn("sign", F.lit(-1))
+        )
         days = delta.select("date").distinct()
         stored = self.daily.current(batch - 1, keys=days).withColumn("sign", F.lit(1))
         merged = stored.unionByName(delta).groupBy("date").agg(
@@ -129,8 +289,7 @@ class OrderViewState:
         )
         self.daily.write(batch, merged.select(*[f.name for f in DAILY_SCHEMA]), days)
 
-    def current_view(self) -> DataFrame:
-        return self.view.current()
+    # Results -----------------------------------------------------------------
 
     def current_daily(self) -> DataFrame:
         return self.daily.current()
@@ -140,6 +299,7 @@ class OrderViewState:
 
     def orphan_payments(self) -> DataFrame:
         """Stored payments whose order id has no stored order row."""
-        orders = self.stored_rows(ORDERS).select("order_id").distinct()
-        payments = self.stored_rows(PAYMENTS)
+        log = self._log()
+        orders = self._rows(log, ORDERS).select("order_id").distinct()
+        payments = self._rows(log, PAYMENTS)
         return payments.join(orders, "order_id", "left_anti").select(*payments.columns)
