@@ -169,3 +169,20 @@ def report_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     finally:
         flagged.unpersist()
     return io.read_explanations(spark, paths[io.EXPLANATIONS])
+
+
+# Reference SQL (DuckDB): the daily report each whole run returns.
+def _daily_sql(**kw) -> str:
+    from ledgerlens.plans import reference_sql as rsql
+    from ledgerlens.plans.daily_reports import _DAILY_REPORT
+
+    return rsql.with_flags(_DAILY_REPORT, **kw)
+
+
+RECONCILE_RUN_DEFAULT_SQL = _daily_sql(offhours=None, weekend=False)
+RECONCILE_RUN_DATE_RANGE_SQL = _daily_sql(offhours=None, weekend=False, date_from="2025-06-15", date_to="2025-07-15")
+RECONCILE_RUN_OFFHOURS_SQL = _daily_sql(offhours=(21 * 60, 9 * 60), weekend=False)
+RECONCILE_RUN_WEEKEND_SQL = _daily_sql(offhours=None, weekend=True)
+RECONCILE_RUN_ALL_OPTIONS_SQL = _daily_sql(
+    offhours=(21 * 60, 9 * 60), weekend=True, date_from="2025-06-15", date_to="2025-07-15"
+)
