@@ -184,9 +184,13 @@ class OrderViewJob(StreamJob):
     nothing is dropped for lateness.
     """
 
-    def __init__(self, spark, folders: dict[str, str], state_dir: str, *, daily=False, late_alerts=False):
+    def __init__(
+        self, spark, folders: dict[str, str], state_dir: str, *, daily=False, late_alerts=False, anomaly_settings=None
+    ):
         super().__init__(spark, state_dir)
-        self.state = OrderViewState(spark, f"{self.state_dir}/state", daily=daily, late_alerts=late_alerts)
+        self.state = OrderViewState(
+            spark, f"{self.state_dir}/state", daily=daily, late_alerts=late_alerts, anomaly_settings=anomaly_settings
+        )
         self.stream = tagged_union({t: export_stream(spark, folders[t], t) for t in TABLES})
 
     def writer(self):

@@ -29,11 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.config import RunSettings
 from ledgerlens.operators import cleaning
+from ledgerlens.operators.quantiles import amount_fences
 from ledgerlens.operators.reconcile import sorted_gateways
 from ledgerlens.operators.reports import daily_summary
-from ledgerlens.operators.rules import late_refund
-from ledgerlens.schemas import MONEY_NET, MONEY_SUM, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES, clean_schema
+from ledgerlens.operators.rules import flag_anomalies, late_refund
+from ledgerlens.schemas import FLAG_COLUMNS, MONEY_NET, MONEY_SUM, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES, clean_schema
 from ledgerlens.streaming.versioned import BATCH, VersionedTable
 
 KIND = "kind"
@@ -72,6 +74,11 @@ DAILY_SCHEMA = T.StructType(
         T.StructField("net_revenue", MONEY_NET),
     ]
 )
+FLAG_SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("flag", T.StringType())])
+FENCE_SCHEMA = T.StructType(
+    [T.StructField("scope", T.StringType()), T.StructField("lower_fence", T.DoubleType()),
+     T.StructField("upper_fence", T.DoubleType())]
+)
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.StringType()),
@@ -108,12 +115,25 @@ def _union_sorted(a: Column, b: Column) -> Column:
 class OrderViewState:
     """Stored rows, per-order totals and derived tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, *, daily: bool = False, late_alerts: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        daily: bool = False,
+        late_alerts: bool = False,
+        anomaly_settings: RunSettings | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/log"
         self.daily = VersionedTable(spark, f"{self.root}/daily", ["date"], DAILY_SCHEMA) if daily else None
         self.alerts = VersionedTable(spark, f"{self.root}/alerts", ["order_id"], ALERT_SCHEMA) if late_alerts else None
+        self.anomaly_settings = anomaly_settings
+        if anomaly_settings is not None:
+            self.flags = VersionedTable(spark, f"{self.root}/flags", ["order_id"], FLAG_SCHEMA)
+            self.fences = VersionedTable(spark, f"{self.root}/fences", ["scope"], FENCE_SCHEMA)
+            self.events_path = f"{self.root}/events"
 
     # Reading the log -------------------------------------------------------
 
@@ -189,6 +209,8 @@ class OrderViewState:
             )
             if self.daily is not None or self.alerts is not None:
                 self._refresh_derived(batch, touched)
+            if self.anomaly_settings is not None:
+                self._refresh_flags(batch, touched)
         finally:
             cleaned.unpersist()
 
@@ -289,6 +311,58 @@ class OrderViewState:
         )
         self.daily.write(batch, merged.select(*[f.name for f in DAILY_SCHEMA]), days)
 
+    def _refresh_flags(self, batch: int, touched: DataFrame) -> None:
+        """Re-flag touched orders and those the moved fences can change; log raises and withdrawals.
+
+        The fences are exact quartiles over all stored order rows.  Only an
+        order whose amount lies between an old and a new fence can change its
+        outlier flag, so besides the touched ids only those are re-flagged.
+        """
+        orders = self.stored_rows(ORDERS, upto=batch)
+        new = amount_fences(orders, self.anomaly_settings.iqr_factor)
+        old_rows = self.fences.current(batch - 1).collect()
+        affected = touched
+        if old_rows and new.lower is not None:
+            old = old_rows[0]
+            amount = F.col("order_amount").cast("double")
+            moved = F.lit(False)
+            for a, b in ((old["lower_fence"], new.lower), (old["upper_fence"], new.upper)):
+                if a is None:
+                    moved = F.lit(True)
+                elif a != b:
+                    moved = moved | amount.between(min(a, b), max(a, b))
+            affected = touched.unionByName(orders.where(moved).select("order_id")).distinct()
+        elif new.lower is not None:
+            affected = orders.select("order_id").distinct()
+        view = self.current_view(upto=batch, ids=affected)
+        flagged = flag_anomalies(view, self.anomaly_settings, new)
+        raised = flagged.select(
+            "order_id", F.explode(F.array(*[F.when(F.col(f), F.lit(f)) for f in FLAG_COLUMNS])).alias("flag")
+        ).where(F.col("flag").isNotNull()).distinct()
+        before = self.flags.current(batch - 1, keys=affected)
+        events = (
+            raised.join(before, ["order_id", "flag"], "left_anti").withColumn("raised", F.lit(True))
+            .unionByName(before.join(raised, ["order_id", "flag"], "left_anti").withColumn("raised", F.lit(False)))
+        )
+        events.write.mode("overwrite").parquet(f"{self.events_path}/{BATCH}={batch}")
+        self.flags.write(batch, raised, affected)
+        fence_row = self.spark.createDataFrame(
+            [("all", new.lower, new.upper)], FENCE_SCHEMA
+        )
+        self.fences.write(batch, fence_row, fence_row)
+
+    def current_flags(self) -> DataFrame:
+        """Raised (order id, flag) pairs after the latest batch."""
+        return self.flags.current()
+
+    def flag_events(self) -> DataFrame:
+        """Every raise and withdrawal: batch, order id, flag, raised."""
+        schema = T.StructType(
+            [T.StructField("order_id", T.StringType()), T.StructField("flag", T.StringType()),
+             T.StructField("raised", T.BooleanType()), T.StructField(BATCH, T.LongType())]
+        )
+        return self.spark.read.schema(schema).parquet(self.events_path).select(BATCH, "order_id", "flag", "raised")
+
     # Results -----------------------------------------------------------------
 
     def current_daily(self) -> DataFrame:
