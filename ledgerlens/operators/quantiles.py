@@ -9,11 +9,12 @@ exact path here instead narrows a *bracket* of values around each wanted rank:
 2. One pass counts exactly how many values fall below and inside that
    bracket, proving that the wanted ranks lie inside it.  If the sketch's
    guarantee was not met the margin is widened and the step repeated.
-3. While a bracket still holds more than ``max_bracket_rows`` values, steps 1
-   and 2 repeat on the bracket alone.
-4. The remaining bracket (a proven, bounded number of values) is reduced to
-   distinct values with counts and ranked; the two neighbouring values are
-   interpolated linearly at position ``(n - 1) p``.
+3. While a bracket still holds more than ``max_bracket_rows`` distinct values
+   (estimated with a HyperLogLog sketch in the same pass), steps 1 and 2
+   repeat on the bracket alone.
+4. The remaining bracket is reduced to distinct values with counts (a
+   bounded number of rows, however often each value repeats) and ranked; the
+   two neighbouring values are interpolated linearly at position ``(n - 1) p``.
 
 Every pass is a distributed scan with partial aggregation; only a handful of
 scalars reach the driver.  Repeated values (even one value covering a third
@@ -42,6 +43,7 @@ class _Target:
     hi: object = None
     below: int = 0
     inside: int = 0
+    distinct: int = 0
     margin: float = 0.0
 
     def in_bracket(self, v):
@@ -77,14 +79,15 @@ def exact_quantiles(
     data = values.select(F.col(column).alias("v")).where(v.isNotNull())
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
+        first = data.agg(F.count(v).alias("n"), F.approx_count_distinct(v, 0.05).alias("d")).first()
+        n, distinct = first["n"], first["d"]
         if n == 0:
             return 0, [None for _ in probabilities]
         positions = [(n - 1) * p for p in probabilities]
         targets = []
         for h in positions:
             r0 = int(math.floor(h))
-            targets.append(_Target(r0, min(r0 + 1, n - 1), inside=n, margin=2.0 / accuracy))
+            targets.append(_Target(r0, min(r0 + 1, n - 1), inside=n, distinct=distinct, margin=2.0 / accuracy))
         _narrow(data, targets, max_bracket_rows, accuracy)
         picked = _pick(data, targets)
         out = []
@@ -99,7 +102,7 @@ def exact_quantiles(
 def _narrow(data: DataFrame, targets: list[_Target], max_rows: int, accuracy: int) -> None:
     v = F.col("v")
     while True:
-        wide = [t for t in targets if t.inside > max_rows]
+        wide = [t for t in targets if t.distinct > max_rows]
         if not wide:
             return
         # Sketch pass: candidate bounds a margin below and above the wanted ranks.
@@ -113,14 +116,19 @@ def _narrow(data: DataFrame, targets: list[_Target], max_rows: int, accuracy: in
         # Count pass: exact rows below and inside each candidate bracket.
         counts = []
         for t, (lo, hi) in zip(wide, candidates):
+            within = (v >= F.lit(lo)) & (v <= F.lit(hi))
             counts.append(F.count_if(t.in_bracket(v) & (v < F.lit(lo))))
-            counts.append(F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))))
+            counts.append(F.count_if(within))
+            counts.append(F.approx_count_distinct(F.when(within, v), 0.05))
         row = data.agg(*counts).first()
         for i, (t, (lo, hi)) in enumerate(zip(wide, candidates)):
-            below = t.below + row[2 * i]
-            inside = row[2 * i + 1]
-            if below <= t.rank_low and below + inside > t.rank_high and inside < t.inside:
-                t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
+            below = t.below + row[3 * i]
+            inside, distinct = row[3 * i + 1], row[3 * i + 2]
+            valid = below <= t.rank_low and below + inside > t.rank_high
+            if valid and (inside < t.inside or distinct < t.distinct or lo == hi):
+                t.lo, t.hi, t.below, t.inside, t.distinct = lo, hi, below, inside, distinct
+                if lo == hi:
+                    t.distinct = 1
             else:
                 # The sketch missed its guarantee or made no progress: widen.
                 t.margin *= 2
@@ -140,8 +148,8 @@ def _pick(data: DataFrame, targets: list[_Target]) -> dict:
     ranked = parts[0]
     for p in parts[1:]:
         ranked = ranked.unionByName(p)
-    # Each bracket holds at most max_bracket_rows values, so one partition per
-    # bracket is a proven bound.
+    # Each bracket holds about max_bracket_rows distinct values at most (the
+    # narrowing loop's stop rule), so one partition per bracket is bounded.
     w = Window.partitionBy("target").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("upto", F.sum("count").over(w))
     wanted = F.lit(False)
