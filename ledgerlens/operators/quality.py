@@ -25,8 +25,15 @@ def _distinct_ids(orders: DataFrame) -> DataFrame:
 
 
 def orphans(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rows whose ``order_id`` equals no cleaned order id (exact text), all columns kept."""
-    return rows.join(_distinct_ids(orders), "order_id", "left_anti").select(*rows.columns)
+    """Rows whose ``order_id`` equals no cleaned order id (exact text), all columns kept.
+
+    The orphan ids are found first among distinct ids (a hot id collapses to
+    one row per task before any shuffle); the rows are then filtered by that
+    id set, which Spark broadcasts when its measured size allows, so the rows
+    of a hot non-orphan id never gather in one task.
+    """
+    orphan_ids = _distinct_ids(rows).join(_distinct_ids(orders), "order_id", "left_anti")
+    return rows.join(orphan_ids, "order_id", "left_semi").select(*rows.columns)
 
 
 def conflicting_order_rows(orders: DataFrame) -> DataFrame:
@@ -130,7 +137,9 @@ def padded_ids(cleaned: dict[str, DataFrame]) -> DataFrame:
                 .withColumn("trimmed", F.regexp_replace("raw_id", _EDGE_BLANKS, ""))
             )
             known = order_ids if column == "order_id" else ids.select(F.col("raw_id").alias("trimmed")).distinct()
-            matched = padded.join(known.withColumn("hit", F.lit(True)), "trimmed", "left")
+            # Probe the (large) known ids with the (small) set of trimmed forms.
+            hits = known.join(padded.select("trimmed").distinct(), "trimmed", "left_semi").withColumn("hit", F.lit(True))
+            matched = padded.join(hits, "trimmed", "left")
             parts.append(
                 matched.select(
                     F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "raw_id", "rows",

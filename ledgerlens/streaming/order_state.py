@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.config import RunSettings
 from ledgerlens.operators import cleaning
+from ledgerlens.operators.quality import orphans
 from ledgerlens.operators.quantiles import amount_fences
 from ledgerlens.operators.reconcile import sorted_gateways
 from ledgerlens.operators.reports import daily_summary
@@ -374,6 +375,4 @@ class OrderViewState:
     def orphan_payments(self) -> DataFrame:
         """Stored payments whose order id has no stored order row."""
         log = self._log()
-        orders = self._rows(log, ORDERS).select("order_id").distinct()
-        payments = self._rows(log, PAYMENTS)
-        return payments.join(orders, "order_id", "left_anti").select(*payments.columns)
+        return orphans(self._rows(log, PAYMENTS), self._rows(log, ORDERS))
