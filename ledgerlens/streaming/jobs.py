@@ -116,7 +116,7 @@ class KeyedAggregateJob(StreamJob):
         table = self.table
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            table.write(batch_id, batch, batch)
+            table.write(batch_id, batch)
 
         return self.aggregate.writeStream.outputMode("update").foreachBatch(publish)
 

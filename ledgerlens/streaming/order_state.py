@@ -197,23 +197,40 @@ class OrderViewState:
         for table in TABLES:
             part = _as_log(row_clean(raw[table], table), table)
             cleaned = part if cleaned is None else cleaned.unionByName(part)
-        cleaned = cleaned.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        keep = StorageLevel.MEMORY_AND_DISK
+        held = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist(keep))
+            return held[-1]
+
         try:
+            cleaned = hold(cleaned.distinct())
             touched = cleaned.select("order_id").distinct()
             earlier = self._log(before=batch)
             stored = earlier.where(F.col(KIND) != TOTALS).join(touched, "order_id", "left_semi").drop(BATCH)
             new_rows = cleaned.subtract(stored)
             previous = self._latest_totals(earlier, touched)
             new_totals = self._merge_totals(touched, previous, new_rows)
+            if self.daily is not None or self.alerts is not None:
+                # Reused by the derived tables below.
+                stored, previous, new_totals = hold(stored), hold(previous), hold(new_totals)
             new_rows.unionByName(_as_log(new_totals, TOTALS)).write.mode("overwrite").parquet(
                 f"{self.log_path}/{BATCH}={batch}"
             )
             if self.daily is not None or self.alerts is not None:
-                self._refresh_derived(batch, touched)
+                old_orders = self._rows(stored, ORDERS)
+                new_view = self._view(old_orders.unionByName(self._rows(new_rows, ORDERS)), new_totals)
+                if self.daily is not None:
+                    self._refresh_daily(batch, self._view(old_orders, previous), new_view)
+                if self.alerts is not None:
+                    late = new_view.where(late_refund()).select(*[f.name for f in ALERT_SCHEMA])
+                    self.alerts.write(batch, late, touched)
             if self.anomaly_settings is not None:
                 self._refresh_flags(batch, touched)
         finally:
-            cleaned.unpersist()
+            for df in held:
+                df.unpersist()
 
     @staticmethod
     def _merge_totals(touched: DataFrame, previous: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -286,31 +303,35 @@ class OrderViewState:
             .write.mode("overwrite").partitionBy(BATCH).parquet(self.log_path)
         )
 
-    def _refresh_derived(self, batch: int, touched: DataFrame) -> None:
-        new_view = self.current_view(upto=batch, ids=touched)
-        if self.daily is not None:
-            previous = self.current_view(upto=batch - 1, ids=touched)
-            self._refresh_daily(batch, previous, new_view)
-        if self.alerts is not None:
-            late = new_view.where(late_refund()).select(*[f.name for f in ALERT_SCHEMA])
-            self.alerts.write(batch, late, touched)
-
     def _refresh_daily(self, batch: int, previous: DataFrame, new_view: DataFrame) -> None:
-        """New day figures = stored figures + figures of the new rows - those of the replaced rows."""
-        delta = daily_summary(new_view).withColumn("sign", F.lit(1)).unionByName(
-            daily_summary(previous).withColumn("sign", F.lit(-1))
-        )
-        days = delta.select("date").distinct()
-        stored = self.daily.current(batch - 1, keys=days).withColumn("sign", F.lit(1))
-        merged = stored.unionByName(delta).groupBy("date").agg(
-            F.sum(F.col("orders_placed") * F.col("sign")).alias("orders_placed"),
-            F.sum(F.col("payments_success_sum") * F.col("sign")).cast(MONEY_SUM).alias("payments_success_sum"),
-            F.sum(F.col("refunds_sum") * F.col("sign")).cast(MONEY_SUM).alias("refunds_sum"),
+        """New day figures = stored figures + figures of the new rows - those of the replaced rows.
+
+        One signed aggregation over the touched orders' old and new view rows
+        gives the change per day; days only gain rows, so no day is withdrawn.
+        """
+        def signed(view: DataFrame, sign: int) -> DataFrame:
+            return view.where(F.col("order_datetime").isNotNull()).select(
+                F.col("order_datetime").cast("date").alias("date"),
+                F.lit(sign).alias("orders_placed"),
+                (F.col("success_sum") * sign).alias("payments_success_sum"),
+                (F.col("refund_sum") * sign).alias("refunds_sum"),
+            )
+
+        stored = self.daily.current(batch - 1).select(
+            "date", "orders_placed", "payments_success_sum", "refunds_sum"
         )
-        merged = merged.where(F.col("orders_placed") > 0).withColumn(
-            "net_revenue", (F.col("payments_success_sum") - F.col("refunds_sum")).cast(MONEY_NET)
+        change = signed(new_view, 1).unionByName(signed(previous, -1))
+        touched_days = change.select("date").distinct()
+        merged = (
+            stored.join(touched_days, "date", "left_semi").unionByName(change)
+            .groupBy("date").agg(
+                F.sum("orders_placed").cast("bigint").alias("orders_placed"),
+                F.sum("payments_success_sum").cast(MONEY_SUM).alias("payments_success_sum"),
+                F.sum("refunds_sum").cast(MONEY_SUM).alias("refunds_sum"),
+            )
+            .withColumn("net_revenue", (F.col("payments_success_sum") - F.col("refunds_sum")).cast(MONEY_NET))
         )
-        self.daily.write(batch, merged.select(*[f.name for f in DAILY_SCHEMA]), days)
+        self.daily.write(batch, merged.select(*[f.name for f in DAILY_SCHEMA]))
 
     def _refresh_flags(self, batch: int, touched: DataFrame) -> None:
         """Re-flag touched orders and those the moved fences can change; log raises and withdrawals.

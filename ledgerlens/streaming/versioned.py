@@ -34,12 +34,17 @@ class VersionedTable:
     def batch_path(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
-    def write(self, batch: int, rows: DataFrame, touched: DataFrame) -> None:
+    def write(self, batch: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``touched`` by ``rows`` as version ``batch``.
 
-        ``touched`` holds the key columns; keys in ``touched`` without rows get a tombstone.
+        ``touched`` holds the key columns; keys in ``touched`` without rows get
+        a tombstone.  Without ``touched``, only the keys present in ``rows`` are
+        replaced.
         """
         live = rows.select(*[F.col(f.name) for f in self.schema]).withColumn(PRESENT, F.lit(True))
+        if touched is None:
+            live.write.mode("overwrite").parquet(self.batch_path(batch))
+            return
         have = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys]).distinct()
         cond = F.lit(True)
         for k in self.keys:
