@@ -23,6 +23,8 @@ MISSING_TOKENS = (
 EVENT_TIME_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})[ \t]+(\d{1,2}):(\d{1,2})$"
 # A plain signed decimal number, optionally surrounded by blanks.
 AMOUNT_PATTERN = r"^[ \t]*([+-]?(?:\d+(?:\.\d*)?|\.\d+))[ \t]*$"
+# The same number once the blanks are trimmed.
+PLAIN_DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
 
 
 def is_missing(c: Column) -> Column:
@@ -42,12 +44,16 @@ def parse_event_time(c: Column) -> Column:
     dates (31 February) and clock values (24:00) give null rather than an
     error, and no daylight-saving shift can apply.
     """
+    # Once the shape is validated, the five fields are the pieces between
+    # separators: one pattern match and one split per value.
+    fields = F.split(c, r"[-: \t]+")
+
     def part(i: int) -> Column:
-        return F.regexp_extract(c, EVENT_TIME_PATTERN, i).cast("int")
+        return fields[i].cast("int")
 
     return F.when(
         c.rlike(EVENT_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0)),
     )
 
 
@@ -63,7 +69,5 @@ def parse_money(c: Column) -> Column:
     ``MONEY`` become null.  Thousands separators, exponents and currency signs
     do not parse.
     """
-    return F.when(
-        c.rlike(AMOUNT_PATTERN),
-        F.regexp_extract(c, AMOUNT_PATTERN, 1).try_cast(MONEY),
-    )
+    trimmed = F.btrim(c, F.lit(" \t"))
+    return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast(MONEY))
