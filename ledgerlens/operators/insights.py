@@ -197,3 +197,32 @@ def audit_sample(view: DataFrame, fraction: float = 0.01, seed: int = 7) -> Data
     """
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(1_000_000))
     return view.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+
+
+def gateway_success_rate(payments: DataFrame, status: str = "SUCCESS") -> DataFrame:
+    """Per payment day and exact gateway text: attempts, successful attempts and their share."""
+    return (
+        payments.where(F.col("payment_datetime").isNotNull())
+        .groupBy(F.col("payment_datetime").cast("date").alias("payment_date"), "gateway")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("payment_status") == status).alias("successful"),
+        )
+        .withColumn("success_rate", F.col("successful").cast("double") / F.col("attempts"))
+    )
+
+
+def refund_rate_by_channel(view: DataFrame) -> DataFrame:
+    """Per sales channel and order month: rows, refunded rows, money paid and refunded, refund share."""
+    out = (
+        dated(view).withColumn("month", F.trunc("date", "month"))
+        .groupBy("channel", "month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("refund_sum") > 0).alias("refunded_orders"),
+            F.sum("success_sum").cast(MONEY_SUM).alias("paid_sum"),
+            F.sum("refund_sum").cast(MONEY_SUM).alias("refunded_sum"),
+        )
+    )
+    share = F.when(F.col("paid_sum") != 0, F.col("refunded_sum").cast("double") / F.col("paid_sum").cast("double"))
+    return out.withColumn("refund_share", share)

@@ -79,6 +79,16 @@ def audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.audit_sample(build_view(clean_dir(spark, source_dir)), 0.01, seed=7)
 
 
+def gateway_success_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment day and gateway: attempts, successful attempts and the success share."""
+    return insights.gateway_success_rate(clean_dir(spark, source_dir).payments)
+
+
+def refund_rate_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sales channel and order month: refunded rows and the refunded share of money paid."""
+    return insights.refund_rate_by_channel(build_view(clean_dir(spark, source_dir)))
+
+
 # Reference SQL (DuckDB) stating what each report above returns.
 _ANY = rsql.ANY_FLAG
 CUSTOMER_ANOMALY_SUMMARY_SQL = rsql.with_flags(f"""SELECT customer_id, count(*) AS orders,
@@ -120,3 +130,13 @@ CHANNEL_SUMMARY_SQL = rsql.with_flags("""SELECT channel, count(*) AS orders,
   count(*) FILTER (WHERE anomaly_payment_mismatch) AS mismatches,
   CAST(sum(success_sum) - sum(refund_sum) AS DECIMAL(29,4)) AS net_revenue
 FROM flagged GROUP BY channel""")
+GATEWAY_SUCCESS_RATE_SQL = rsql.with_clean("""SELECT CAST(payment_datetime AS DATE) AS payment_date, gateway,
+  count(*) AS attempts, count(*) FILTER (WHERE payment_status = 'SUCCESS') AS successful,
+  CAST(count(*) FILTER (WHERE payment_status = 'SUCCESS') AS DOUBLE) / count(*) AS success_rate
+FROM clean_payments WHERE payment_datetime IS NOT NULL GROUP BY 1, 2""")
+REFUND_RATE_BY_CHANNEL_SQL = rsql.with_view("""SELECT channel, CAST(date_trunc('month', order_datetime) AS DATE) AS month,
+  count(*) AS orders, count(*) FILTER (WHERE refund_sum > 0) AS refunded_orders,
+  CAST(sum(success_sum) AS DECIMAL(28,4)) AS paid_sum, CAST(sum(refund_sum) AS DECIMAL(28,4)) AS refunded_sum,
+  CASE WHEN sum(success_sum) <> 0 THEN CAST(sum(refund_sum) AS DOUBLE) / CAST(sum(success_sum) AS DOUBLE) END
+    AS refund_share
+FROM order_view WHERE order_datetime IS NOT NULL GROUP BY 1, 2""")
