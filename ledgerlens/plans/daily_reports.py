@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import explain, reports
+from ledgerlens.operators import explain, record, reports
 from ledgerlens.plans import reference_sql as rsql
 from ledgerlens.plans.pipeline import ALL_RULES, clean_dir, build_view, reconcile_dir
 
@@ -60,6 +60,15 @@ def explanation_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return explain.explanation_rows(anomaly_explanations(spark, source_dir))
 
 
+def report_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run record with every rule on: metadata, daily rows by date and anomaly counts, one row."""
+    r = reconcile_dir(spark, source_dir, ALL_RULES)
+    counts = reports.row_counts(r.flagged, r.cleaned.payments, r.cleaned.refunds)
+    return record.report_record(
+        counts, reports.anomaly_counts_row(r.flagged), reports.daily_report(r.flagged), r.settings
+    )
+
+
 def summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of every numeric column of the daily report."""
     daily = daily_report(spark, source_dir)
