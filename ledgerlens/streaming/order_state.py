@@ -34,7 +34,6 @@ from ledgerlens.operators import cleaning
 from ledgerlens.operators.quality import orphans
 from ledgerlens.operators.quantiles import amount_fences
 from ledgerlens.operators.reconcile import sorted_gateways
-from ledgerlens.operators.reports import daily_summary
 from ledgerlens.operators.rules import flag_anomalies, late_refund
 from ledgerlens.schemas import FLAG_COLUMNS, MONEY_NET, MONEY_SUM, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES, clean_schema
 from ledgerlens.streaming.versioned import BATCH, VersionedTable

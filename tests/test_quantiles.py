@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.quantiles import approx_quantiles, exact_quantiles
 from ledgerlens.plans import cleaning_reports
