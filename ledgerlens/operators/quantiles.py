@@ -88,6 +88,11 @@ def exact_quantiles(
         for h in positions:
             r0 = int(math.floor(h))
             targets.append(_Target(r0, min(r0 + 1, n - 1), inside=n, distinct=distinct, margin=2.0 / accuracy))
+        if distinct <= max_bracket_rows:
+            # The whole column is one bounded bracket: Spark's exact percentile
+            # holds at most that many distinct values while merging.
+            exact = data.agg(F.percentile(v.cast("double"), list(probabilities)).alias("q")).first()["q"]
+            return n, [float(x) for x in exact]
         _narrow(data, targets, max_bracket_rows, accuracy)
         picked = _pick(data, targets)
         out = []
