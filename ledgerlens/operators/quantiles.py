@@ -4,8 +4,12 @@ Spark's exact ``percentile`` aggregate gathers every value of a group into
 one buffer in a single task, which does not survive billions of amounts.  The
 exact path here instead narrows a *bracket* of values around each wanted rank:
 
-1. One pass counts the values and asks the mergeable ``percentile_approx``
-   sketch for values a little below and above the wanted rank.
+0. One pass counts the values and their distinct values (HyperLogLog).  When
+   the distinct values are few enough (``max_bracket_rows``), the whole
+   column is one bounded bracket and Spark's exact ``percentile`` finishes in
+   one more pass, its merge buffer bounded by that number.
+1. Otherwise a pass asks the mergeable ``percentile_approx`` sketch for
+   values a little below and above each wanted rank.
 2. One pass counts exactly how many values fall below and inside that
    bracket, proving that the wanted ranks lie inside it.  If the sketch's
    guarantee was not met the margin is widened and the step repeated.
