@@ -49,3 +49,16 @@ def test_final_table_equals_order_view(spark, data_root):
     want = order_reports.order_view(spark, source)
     assert got.columns == want.columns
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_load_day_filter_reaches_the_scan(spark, data_root):
+    import contextlib
+    import io
+
+    tables = upsert.read_shop_tables(spark, os.path.join(data_root, "sf0.001"))
+    day = upsert.load_days(tables)[0]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        upsert.loaded_on(tables.get(PAYMENTS), day).explain()
+    plan = out.getvalue()
+    assert "PushedFilters" in plan and "ingested_at" in plan.split("PushedFilters")[1].split("]")[0]
