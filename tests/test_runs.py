@@ -105,3 +105,18 @@ def test_profile_fails_clearly_without_reports(spark, scratch):
 def test_malformed_offhours_rejected_before_processing(bad):
     with pytest.raises(SettingsError):
         RunSettings(offhours=bad)
+
+
+def test_report_record_nests_the_daily_report(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    record = daily_reports.report_record(spark, source)
+    assert record.count() == 1
+    days = record.select(F.explode("overall_metrics").alias("d")).select("d.*")
+    con = duck(source)
+    assert_same(days, con, rsql.with_flags(_DAILY_REPORT), name="record days")
+    counts = record.select("anomaly_counts.*").first().asDict()
+    totals = dict(con.execute(daily_reports.ANOMALY_TOTALS_SQL).fetchall())
+    assert counts == totals
+    meta = record.select("metadata.*").first()
+    assert meta["anomaly_summary"].asDict() == counts
+    assert meta["filters"].asDict() == {"date_from": None, "date_to": None, "offhours": "21:00-09:00", "weekend": True}
