@@ -27,6 +27,8 @@ from ledgerlens.sources.tables import table_path
 ROW_BYTES = 16
 #: A piece of a group weighs at most this part of what an even bin of one cell holds, so others can level it.
 LARGEST_PIECE = 1 / 4
+#: Groups for each shard that are placed one by one; smaller ones are placed in tuples.
+LARGE_GROUPS = 100
 #: Groups that one task differences.
 GROUPS_PER_TASK = 1_000_000
 
@@ -64,13 +66,25 @@ def difference(sizes: np.ndarray) -> np.ndarray:
     return out
 
 
+def spread_groups(sizes: np.ndarray, bins: int) -> np.ndarray:
+    """Bin of each group, for sizes in falling order.
+
+    The largest groups are partial partitions of their own, with all other
+    bins empty; the many small ones start as tuples of like size.
+    """
+    alone = min(len(sizes), LARGE_GROUPS * bins)
+    tuples = alone + -(-(len(sizes) - alone) // bins)
+    start = np.zeros((tuples, bins), np.int64)
+    start[:alone, 0] = sizes[:alone]
+    start[alone:].ravel()[: len(sizes) - alone] = sizes[alone:]
+    found = difference(start)
+    return np.concatenate([found[:alone, 0], found[alone:].ravel()[: len(sizes) - alone]])
+
+
 def _binned(groups: pa.Table, bins: int) -> pa.Table:
-    """Bin of each group of a cell; groups of like size form the first tuples."""
+    """Bin of each group of a cell."""
     groups = groups.sort_by([("size", "descending"), ("text_id", "ascending"), ("piece", "ascending")])
-    sizes = groups.column("size").to_numpy()
-    padded = np.zeros(-(-len(sizes) // bins) * bins, np.int64)
-    padded[: len(sizes)] = sizes
-    found = difference(padded.reshape(-1, bins)).ravel()[: len(sizes)]
+    found = spread_groups(groups.column("size").to_numpy(), bins)
     return groups.append_column("bin", pa.array(found.astype(np.int32)))
 
 
