@@ -9,8 +9,9 @@ each byte, and so a code length per byte for each text.
 Counts cover all training texts.  The tree keeps the contexts that make up at
 least one part in CONTEXTS of the training bytes, so it has a bounded size and
 goes to every executor; histories of rarer contexts share one leaf under the
-context they extend.  The baseline needs the count of every word: the
-HEAD_WORDS most frequent words go to every executor, all others are joined.
+context they extend.  The baseline needs the count of every word: words
+that make up at least one part in HEAD_WORDS of all, so at most HEAD_WORDS of
+them, go to every executor; all others are joined.
 
 Texts are coded as their words, lower-cased in A-Z, with one blank between
 them and a line break as the end.
@@ -32,7 +33,7 @@ from ledgerlens.sources.tables import table_path
 
 DEPTH = 5
 CONTEXTS = 1 << 18
-HEAD_WORDS = 1 << 19
+HEAD_WORDS = 1 << 22
 #: Distinct byte runs or words that a task gathers before it passes their counts on.
 GATHERED = 2_000_000
 
@@ -247,7 +248,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     seen = counts.where(F.col("kind") == _WORDS).select(F.col("key").alias("word"), "n")
     total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + texts, distinct + (texts > 0)
-    frequent = seen.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+    frequent = seen.where(F.col("n") >= total / HEAD_WORDS).toArrow()
     words_found = frequent.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words_found)
     head = words_found[order], frequent.column("n").to_numpy()[order]
