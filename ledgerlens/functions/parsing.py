@@ -20,11 +20,11 @@ MISSING_TOKENS = (
 
 # Day-month-year with one- or two-digit day, month, hour and minute, a
 # four-digit year, and blanks between date and time.
-EVENT_TIME_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})[ \t]+(\d{1,2}):(\d{1,2})$"
+EVENT_TIME_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})[ \t]+(\d{1,2}):(\d{1,2})\z"
 # A plain signed decimal number, optionally surrounded by blanks.
-AMOUNT_PATTERN = r"^[ \t]*([+-]?(?:\d+(?:\.\d*)?|\.\d+))[ \t]*$"
+AMOUNT_PATTERN = r"^[ \t]*([+-]?(?:\d+(?:\.\d*)?|\.\d+))[ \t]*\z"
 # The same number once the blanks are trimmed.
-PLAIN_DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 
 def is_missing(c: Column) -> Column:
@@ -52,7 +52,7 @@ def parse_event_time(c: Column) -> Column:
         return fields[i].cast("int")
 
     return F.when(
-        c.rlike(EVENT_TIME_PATTERN),
+        c.rlike(EVENT_TIME_PATTERN) & (part(2) > 0),
         F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0)),
     )
 

@@ -137,56 +137,27 @@ def channel_summary(flagged: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(
-    orders: DataFrame, relative_error: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """Per order day: distinct customers, from a HyperLogLog++ sketch, exact on small days.
-
-    Days whose estimate is under ``exact_below`` are recounted exactly (a
-    two-level distinct count limited to those days), since a sketch can be
-    off by one on small sets; large days keep the one-pass estimate.
+def approx_distinct_customers_daily(orders: DataFrame) -> DataFrame:
+    """Per order day: distinct customers.
+
+    Customers are first reduced to one row per day, so a day's count never
+    gathers its customers in one task; this makes the figure exact.
     """
-    known = dated(orders).where(F.col("customer_id").isNotNull()).select("date", "customer_id")
-    approx = known.groupBy("date").agg(F.approx_count_distinct("customer_id", relative_error).alias("approx"))
-    small_days = approx.where(F.col("approx") < exact_below).select("date")
-    exact = (
-        known.join(small_days, "date", "left_semi").distinct()
-        .groupBy("date").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return approx.join(exact, "date", "left").select(
-        "date", F.coalesce(F.col("exact"), F.col("approx")).alias("customers")
-    )
+    known = dated(orders).where(F.col("customer_id").isNotNull()).select("date", "customer_id").distinct()
+    return known.groupBy("date").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def approx_payment_delay_quantiles(
-    success: DataFrame, orders: DataFrame, accuracy: int = 10_000, exact_up_to: int = 10_000
-) -> DataFrame:
+def approx_payment_delay_quantiles(success: DataFrame, orders: DataFrame) -> DataFrame:
     """Per gateway: order-payment pairs and the median and 95th percentile delay in minutes.
 
-    Large gateways use the mergeable ``percentile_approx`` sketch (rank error
-    about ``1/accuracy``).  On a small gateway one rank is wider than that
-    error, so gateways with at most ``exact_up_to`` pairs get the exact
-    interpolated percentiles; their buffers are bounded by that limit.  The
-    pair counts per gateway (one row per gateway spelling) decide which.
+    The percentiles keep one count for each distinct delay; whole minutes
+    bound these by the length of the time span.
     """
     o = orders.where(F.col("order_datetime").isNotNull()).select("order_id", "order_datetime")
     p = success.where(F.col("payment_datetime").isNotNull()).select("order_id", "gateway", "payment_datetime")
-    pairs = p.join(o, "order_id").select(
-        "gateway", whole_minutes(F.col("order_datetime"), F.col("payment_datetime")).alias("delay")
-    )
-    counts = pairs.groupBy("gateway").agg(F.count(F.lit(1)).alias("n")).collect()
-    small = [r["gateway"] for r in counts if r["n"] <= exact_up_to]
-    named = [g for g in small if g is not None]
-    is_small = F.col("gateway").isin(*named) if named else F.lit(False)
-    if None in small:
-        is_small = is_small | F.col("gateway").isNull()
-    stats = pairs.groupBy("gateway").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.percentile_approx("delay", [0.5, 0.95], accuracy).alias("approx"),
-        F.percentile(F.when(is_small, F.col("delay")), [0.5, 0.95]).alias("exact"),
-    )
-    chosen = F.coalesce(F.col("exact"), F.col("approx").cast("array<double>"))
-    return stats.select("gateway", "pairs", chosen[0].alias("p50"), chosen[1].alias("p95"))
+    delay = whole_minutes(F.col("order_datetime"), F.col("payment_datetime"))
+    stats = p.join(o, "order_id").groupBy("gateway").agg(F.count(F.lit(1)).alias("pairs"), F.percentile(delay, [0.5, 0.95]).alias("q"))
+    return stats.select("gateway", "pairs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
 
 
 def audit_sample(view: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

@@ -20,20 +20,13 @@ from ledgerlens.schemas import AMOUNT, EVENT_TIME, ID_COLUMNS, ORDERS, TABLES
 _EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
 
 
-def _distinct_ids(orders: DataFrame) -> DataFrame:
-    return orders.select("order_id").distinct()
-
-
 def orphans(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Rows whose ``order_id`` equals no cleaned order id (exact text), all columns kept.
 
-    The orphan ids are found first among distinct ids (a hot id collapses to
-    one row per task before any shuffle); the rows are then filtered by that
-    id set, which Spark broadcasts when its measured size allows, so the rows
-    of a hot non-orphan id never gather in one task.
+    One anti-join on the rows as they are, so adaptive execution can split the
+    partition of an order id that carries very many rows.
     """
-    orphan_ids = _distinct_ids(rows).join(_distinct_ids(orders), "order_id", "left_anti")
-    return rows.join(orphan_ids, "order_id", "left_semi").select(*rows.columns)
+    return rows.join(orders.select("order_id"), "order_id", "left_anti").select(*rows.columns)
 
 
 def conflicting_order_rows(orders: DataFrame) -> DataFrame:

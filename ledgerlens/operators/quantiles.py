@@ -1,28 +1,9 @@
 """Exact and approximate quantiles that scale past one task.
 
-Spark's exact ``percentile`` aggregate gathers every value of a group into
-one buffer in a single task, which does not survive billions of amounts.  The
-exact path here instead narrows a *bracket* of values around each wanted rank:
-
-0. One pass counts the values and their distinct values (HyperLogLog).  When
-   the distinct values are few enough (``max_bracket_rows``), the whole
-   column is one bounded bracket and Spark's exact ``percentile`` finishes in
-   one more pass, its merge buffer bounded by that number.
-1. Otherwise a pass asks the mergeable ``percentile_approx`` sketch for
-   values a little below and above each wanted rank.
-2. One pass counts exactly how many values fall below and inside that
-   bracket, proving that the wanted ranks lie inside it.  If the sketch's
-   guarantee was not met the margin is widened and the step repeated.
-3. While a bracket still holds more than ``max_bracket_rows`` distinct values
-   (estimated with a HyperLogLog sketch in the same pass), steps 1 and 2
-   repeat on the bracket alone.
-4. The remaining bracket is reduced to distinct values with counts (a
-   bounded number of rows, however often each value repeats) and ranked; the
-   two neighbouring values are interpolated linearly at position ``(n - 1) p``.
-
-Every pass is a distributed scan with partial aggregation; only a handful of
-scalars reach the driver.  Repeated values (even one value covering a third
-of all rows) collapse in the distinct-value step.
+Spark's exact ``percentile`` gathers all distinct values of a group in one
+task.  Here the values are counted, laid out by value over many tasks, and the
+tasks' row counts tell which task holds a wanted rank; only that task ranks its
+own share.  A value that covers a third of all rows is one counted row.
 """
 
 from __future__ import annotations
@@ -31,32 +12,12 @@ import math
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_MAX_BRACKET_ROWS = 1_000_000
-
-
-@dataclass
-class _Target:
-    rank_low: int
-    rank_high: int
-    lo: object = None
-    hi: object = None
-    below: int = 0
-    inside: int = 0
-    distinct: int = 0
-    margin: float = 0.0
+from ledgerlens.plans.workspace import shared_root
 
-    def in_bracket(self, v):
-        cond = F.lit(True)
-        if self.lo is not None:
-            cond = cond & (v >= F.lit(self.lo))
-        if self.hi is not None:
-            cond = cond & (v <= F.lit(self.hi))
-        return cond
+DEFAULT_ACCURACY = 10_000
 
 
 def _interpolate(low, high, fraction: float) -> float:
@@ -64,14 +25,13 @@ def _interpolate(low, high, fraction: float) -> float:
     return float(low_d + (high_d - low_d) * Decimal(repr(fraction)))
 
 
-def exact_quantiles(
-    values: DataFrame,
-    column: str,
-    probabilities: list[float],
-    *,
-    max_bracket_rows: int = DEFAULT_MAX_BRACKET_ROWS,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> tuple[int, list[float | None]]:
+def _positions(n: int, probabilities: list[float]) -> list[tuple[int, int, float]]:
+    """For each probability the two neighbouring ranks, from 0, and how far the quantile lies between them."""
+    lows = [math.floor((n - 1) * p) for p in probabilities]
+    return [(low, min(low + 1, n - 1), (n - 1) * p - low) for low, p in zip(lows, probabilities, strict=True)]
+
+
+def exact_quantiles(values: DataFrame, column: str, probabilities: list[float]) -> tuple[int, list[float | None]]:
     """Exact linearly interpolated quantiles of ``column`` (nulls skipped).
 
     Returns the non-null count and one double per probability (None when no
@@ -79,114 +39,40 @@ def exact_quantiles(
     position ``h = (n - 1) p`` counted from 0, interpolated between the values
     at ``floor(h)`` and ``floor(h) + 1``.
     """
-    v = F.col("v")
-    data = values.select(F.col(column).alias("v")).where(v.isNotNull())
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        first = data.agg(F.count(v).alias("n"), F.approx_count_distinct(v, 0.05).alias("d")).first()
-        n, distinct = first["n"], first["d"]
-        if n == 0:
-            return 0, [None for _ in probabilities]
-        positions = [(n - 1) * p for p in probabilities]
-        targets = []
-        for h in positions:
-            r0 = int(math.floor(h))
-            targets.append(_Target(r0, min(r0 + 1, n - 1), inside=n, distinct=distinct, margin=2.0 / accuracy))
-        if distinct <= max_bracket_rows:
-            # The whole column is one bounded bracket: Spark's exact percentile
-            # holds at most that many distinct values while merging.
-            exact = data.agg(F.percentile(v.cast("double"), list(probabilities)).alias("q")).first()["q"]
-            return n, [float(x) for x in exact]
-        _narrow(data, targets, max_bracket_rows, accuracy)
-        picked = _pick(data, targets)
-        out = []
-        for h, t in zip(positions, targets):
-            low, high = picked[(id(t), t.rank_low)], picked[(id(t), t.rank_high)]
-            out.append(_interpolate(low, high, h - t.rank_low))
-        return n, out
-    finally:
-        data.unpersist()
-
-
-def _narrow(data: DataFrame, targets: list[_Target], max_rows: int, accuracy: int) -> None:
-    v = F.col("v")
-    while True:
-        wide = [t for t in targets if t.distinct > max_rows]
-        if not wide:
-            return
-        # Sketch pass: candidate bounds a margin below and above the wanted ranks.
-        sketch = []
-        for t in wide:
-            p_lo = max(0.0, (t.rank_low - t.below) / t.inside - t.margin)
-            p_hi = min(1.0, (t.rank_high - t.below + 1) / t.inside + t.margin)
-            sketch.append(F.percentile_approx(F.when(t.in_bracket(v), v), [p_lo, p_hi], accuracy))
-        row = data.agg(*sketch).first()
-        candidates = [(row[i][0], row[i][1]) for i in range(len(wide))]
-        # Count pass: exact rows below and inside each candidate bracket.
-        counts = []
-        for t, (lo, hi) in zip(wide, candidates):
-            within = (v >= F.lit(lo)) & (v <= F.lit(hi))
-            counts.append(F.count_if(t.in_bracket(v) & (v < F.lit(lo))))
-            counts.append(F.count_if(within))
-            counts.append(F.approx_count_distinct(F.when(within, v), 0.05))
-        row = data.agg(*counts).first()
-        for i, (t, (lo, hi)) in enumerate(zip(wide, candidates)):
-            below = t.below + row[3 * i]
-            inside, distinct = row[3 * i + 1], row[3 * i + 2]
-            valid = below <= t.rank_low and below + inside > t.rank_high
-            if valid and (inside < t.inside or distinct < t.distinct or lo == hi):
-                t.lo, t.hi, t.below, t.inside, t.distinct = lo, hi, below, inside, distinct
-                if lo == hi:
-                    t.distinct = 1
-            else:
-                # The sketch missed its guarantee or made no progress: widen.
-                t.margin *= 2
-                if t.margin >= 1.0:
-                    raise RuntimeError("quantile bracket did not converge")
-
-
-def _pick(data: DataFrame, targets: list[_Target]) -> dict:
-    """Values at the wanted ranks, ranking only the distinct values of each bracket."""
-    v = F.col("v")
-    parts = []
-    for i, t in enumerate(targets):
-        parts.append(
-            data.where(t.in_bracket(v)).groupBy("v").count()
-            .select(F.lit(i).alias("target"), "v", "count")
-        )
-    ranked = parts[0]
-    for p in parts[1:]:
-        ranked = ranked.unionByName(p)
-    # Each bracket holds about max_bracket_rows distinct values at most (the
-    # narrowing loop's stop rule), so one partition per bracket is bounded.
-    w = Window.partitionBy("target").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("upto", F.sum("count").over(w))
-    wanted = F.lit(False)
-    for i, t in enumerate(targets):
-        for r in (t.rank_low, t.rank_high):
-            local = r - t.below
-            wanted = wanted | (
-                (F.col("target") == i) & (F.col("upto") - F.col("count") <= local) & (F.col("upto") > local)
-            )
-    rows = ranked.where(wanted).select("target", "v", "upto", "count").collect()
-    out = {}
-    for i, t in enumerate(targets):
-        for r in (t.rank_low, t.rank_high):
-            local = r - t.below
-            for row in rows:
-                if row["target"] == i and row["upto"] - row["count"] <= local < row["upto"]:
-                    out[(id(t), r)] = row["v"]
-    return out
+    shared_root(values.sparkSession)
+    counted = values.select(F.col(column).alias("v")).where("v is not null").groupBy("v").agg(F.count(F.lit(1)).alias("rows"))
+    laid = counted.repartitionByRange("v").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = laid.groupBy("part").agg(F.sum("rows").alias("rows")).orderBy("part").collect()
+    n = sum(p["rows"] for p in parts)
+    if n == 0:
+        return 0, [None for _ in probabilities]
+    wanted = _positions(n, probabilities)
+    ranks = sorted({r for low, high, _ in wanted for r in (low, high)})
+    before, held = 0, []
+    for p in parts:
+        held += [(p["part"], r, r - before) for r in ranks if before <= r < before + p["rows"]]
+        before += p["rows"]
+    within = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = laid.where(F.col("part").isin(sorted({part for part, _, _ in held}))).withColumn("upto", F.sum("rows").over(within))
+    places = F.broadcast(values.sparkSession.createDataFrame(held, "part int, rank long, place long"))
+    found = ranked.join(places, "part").where("upto - rows <= place and place < upto").select("rank", "v")
+    at = {r["rank"]: r["v"] for r in found.collect()}
+    return n, [_interpolate(at[low], at[high], share) for low, high, share in wanted]
 
 
 def approx_quantiles(values: DataFrame, column: str, probabilities: list[float], accuracy: int = DEFAULT_ACCURACY):
-    """One-pass approximate quantiles (rank error about ``1/accuracy``) and the exact count."""
-    row = values.agg(
-        F.count(column).alias("n"),
-        F.percentile_approx(column, probabilities, accuracy).alias("q"),
-    ).first()
-    qs = row["q"] or [None] * len(probabilities)
-    return row["n"], [None if q is None else float(q) for q in qs]
+    """Approximate interpolated quantiles (rank error about ``1/accuracy``) and the exact count.
+
+    The sketch is asked for the two values around each quantile, so small
+    inputs are exact.
+    """
+    n = values.agg(F.count(column)).first()[0]
+    if n == 0:
+        return 0, [None for _ in probabilities]
+    wanted = _positions(n, probabilities)
+    shares = [(r + 0.5) / n for low, high, _ in wanted for r in (low, high)]
+    found = values.agg(F.percentile_approx(column, shares, accuracy)).first()[0]
+    return n, [_interpolate(found[2 * i], found[2 * i + 1], share) for i, (_, _, share) in enumerate(wanted)]
 
 
 @dataclass(frozen=True)
@@ -217,10 +103,10 @@ class Fences:
         )
 
 
-def amount_fences(orders: DataFrame, factor: float = 1.5, approximate: bool = False, **kw) -> Fences:
+def amount_fences(orders: DataFrame, factor: float = 1.5, approximate: bool = False) -> Fences:
     """Quartiles of ``order_amount`` over ``orders`` (nulls skipped) and their fences."""
     if approximate:
-        n, (q1, q3) = approx_quantiles(orders, "order_amount", [0.25, 0.75], kw.get("accuracy", DEFAULT_ACCURACY))
+        n, (q1, q3) = approx_quantiles(orders, "order_amount", [0.25, 0.75])
     else:
-        n, (q1, q3) = exact_quantiles(orders, "order_amount", [0.25, 0.75], **kw)
+        n, (q1, q3) = exact_quantiles(orders, "order_amount", [0.25, 0.75])
     return Fences(q1, q3, n, factor)

@@ -8,8 +8,8 @@ every task before the shuffle and reaches the reducer as one row per task.
 
 The two left joins are plain equi-joins on ``order_id``.  The aggregated sides
 grow with the number of orders, so no broadcast is forced; adaptive execution
-may still pick one at run time from the measured size, and its skew-join
-handling splits an order id that covers many order rows.
+may still pick one at run time from the measured size.  An order id is expected
+on a few order rows only: rows of one id are joined in one task.
 """
 
 from __future__ import annotations

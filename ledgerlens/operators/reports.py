@@ -121,8 +121,9 @@ def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
         F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
         F.max("value").alias("max"),
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return stats.select(
-        "column_name", "count", "mean", "std", "min",
+    # every column has its row, also when the report is empty
+    named = df.sparkSession.createDataFrame(list(enumerate(columns)), "place int, column_name string")
+    return named.join(stats, "column_name", "left").orderBy("place").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min",
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
-    ).orderBy(order)
+    )

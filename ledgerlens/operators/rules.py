@@ -105,71 +105,63 @@ class Rule:
     action: str
 
 
+def _sentence(*parts: str | Column) -> Column:
+    """Text pieces and values in a row; a missing value reads ``null``."""
+    return F.concat(*(F.lit(p) if isinstance(p, str) else F.coalesce(p, F.lit("null")) for p in parts))
+
+
+def _money(name: str) -> Column:
+    return money_text(_c(name))
+
+
 RULES = {
     "anomaly_payment_mismatch": Rule(
         "anomaly_payment_mismatch", "Payment mismatch",
         lambda s, f: payment_mismatch(),
-        lambda f: F.concat(
-            F.lit("Order amount: "), money_text(_c("order_amount")),
-            F.lit(", successful payments sum: "), money_text(_c("success_sum")),
-        ),
-        "Reconcile the payment records against the order amount",
+        lambda f: _sentence("Settled ", _money("success_sum"), " against a total of ", _money("order_amount"), "; open balance ", money_text(_c("order_amount") - _c("success_sum"))),
+        "Ask the payment provider for the missing settlement, or return the surplus",
     ),
     "anomaly_over_refund": Rule(
         "anomaly_over_refund", "Over-refund",
         lambda s, f: over_refund(),
-        lambda f: F.concat(
-            F.lit("Refund sum: "), money_text(_c("refund_sum")),
-            F.lit(" exceeds order amount: "), money_text(_c("order_amount")),
-        ),
-        "Look for a refund processing error or possible fraud",
+        lambda f: _sentence(_money("refund_sum"), " went back on a purchase of ", _money("order_amount"), ", ", money_text(_c("refund_sum") - _c("order_amount")), " too much"),
+        "Claim the excess back and see who released it",
     ),
     "anomaly_late_refund": Rule(
         "anomaly_late_refund", "Late refund",
         lambda s, f: late_refund(s.late_refund_days),
-        lambda f: F.concat(
-            F.lit("First refund at "), time_text(_c("first_refund_time")),
-            F.lit(", order placed at "), time_text(_c("order_datetime")),
-        ),
-        "Process refunds within 7 days of the order",
+        lambda f: _sentence("Bought ", time_text(_c("order_datetime")), ", money first returned ", time_text(_c("first_refund_time"))),
+        "Find out what held the return up and tell the customer",
     ),
     "anomaly_multigateway": Rule(
         "anomaly_multigateway", "Multi-gateway success",
         lambda s, f: multigateway(),
-        lambda f: F.concat(F.lit("Gateways used: "), F.coalesce(json_list_text(_c("gateways_used")), F.lit("null"))),
-        "Confirm that several successful payments were intended",
+        lambda f: _sentence("Charged through ", json_list_text(_c("gateways_used"))),
+        "Look for a double charge; a split payment needs no step",
     ),
     "anomaly_outlier_amount": Rule(
         "anomaly_outlier_amount", "Outlier amount",
         lambda s, f: outlier_amount(f),
-        lambda f: F.concat(
-            F.lit("Order amount: "), money_text(_c("order_amount")),
-            F.lit(" lies outside the fences ["), double_text(F.lit(f.lower)),
-            F.lit(", "), double_text(F.lit(f.upper)), F.lit("]"),
-        ),
-        "Review the unusual order amount",
+        lambda f: _sentence(_money("order_amount"), " where ", double_text(F.lit(f.lower)), " to ", double_text(F.lit(f.upper)), " is usual"),
+        "Compare with the basket, then release or hold the shipment",
     ),
     "anomaly_invalid_amount": Rule(
         "anomaly_invalid_amount", "Invalid/negative amount",
         lambda s, f: invalid_amount(),
-        lambda f: F.concat(
-            F.lit("Order amount: "), money_text(_c("order_amount")),
-            F.lit(", payment sum: "), money_text(_c("success_sum")),
-            F.lit(", refund sum: "), money_text(_c("refund_sum")),
-        ),
-        "Check the source data for wrong or negative amounts",
+        lambda f: _sentence("Total ", _money("order_amount"), ", settled ", _money("success_sum"), ", returned ", _money("refund_sum")),
+        "Have the exporting system correct the figure below zero",
     ),
     "anomaly_offhours": Rule(
         "anomaly_offhours", "Off-hours order",
         lambda s, f: offhours(s),
-        lambda f: F.concat(F.lit("Order placed at "), clock_text(_c("order_datetime"))),
-        "Confirm that the off-hours order is legitimate",
+        lambda f: _sentence("The clock showed ", clock_text(_c("order_datetime"))),
+        "Match the buyer's time zone and past habits",
     ),
     "anomaly_weekend": Rule(
         "anomaly_weekend", "Weekend order",
         lambda s, f: weekend(s),
-        lambda f: F.concat(F.lit("Order placed on "), F.coalesce(day_name(_c("order_datetime")), F.lit("null"))),
-        "Check that the weekend order policy was followed",
+        lambda f: _sentence("It was a ", day_name(_c("order_datetime"))),
+        "Plan the shipment for the next working day",
     ),
 }
 

@@ -87,8 +87,8 @@ def preview_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def preview_rows(flagged: DataFrame, n: int = 10) -> DataFrame:
-    """First ``n`` rows sorted on the order columns (a top-n, not a full sort)."""
-    return flagged.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]).limit(n)
+    """First ``n`` rows sorted on the order columns that are present (a top-n, not a full sort)."""
+    return flagged.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_ORDER if c in flagged.columns]).limit(n)
 
 
 

@@ -28,7 +28,7 @@ from ledgerlens.operators import explain, reports
 from ledgerlens.operators.record import report_record
 from ledgerlens.plans.daily_reports import preview_rows
 from ledgerlens.plans.pipeline import ALL_RULES, SUMMER_WINDOW, reconcile, reconcile_dir
-from ledgerlens.plans.workspace import shared_folder
+from ledgerlens.plans.workspace import fresh_folder
 from ledgerlens.schemas import FLAG_PREFIX
 from ledgerlens.sources import reports as io
 from ledgerlens.sources.tables import ShopTables, read_shop_tables
@@ -75,7 +75,7 @@ def run_from_folder(spark: SparkSession, source_dir: str, settings: RunSettings,
 
 
 def _job(spark: SparkSession, source_dir: str, settings: RunSettings, name: str) -> DataFrame:
-    return run_from_folder(spark, source_dir, settings, shared_folder(spark, "runs", name)).daily
+    return run_from_folder(spark, source_dir, settings, fresh_folder(spark, "runs", name)).daily
 
 
 def reconcile_run_default(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,20 +137,20 @@ def profile_reports(spark: SparkSession, outdir: str) -> Profile:
 
 def report_inspection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run with every rule on, read the saved reports back and total the anomalies by type."""
-    result = run_from_folder(spark, source_dir, ALL_RULES, shared_folder(spark, "runs", "inspection"))
+    result = run_from_folder(spark, source_dir, ALL_RULES, fresh_folder(spark, "runs", "inspection"))
     return profile_reports(spark, result.outdir).totals
 
 
 def summary_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily report (every rule on) written as CSV and read back with its declared schema."""
-    path = shared_folder(spark, "roundtrip", "summary")
+    path = fresh_folder(spark, "roundtrip", "summary")
     io.write_daily_report(reports.daily_report(reconcile_dir(spark, source_dir, ALL_RULES).flagged), path)
     return io.read_daily_report(spark, path)
 
 
 def anomalies_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagged order rows (every rule on) written as CSV and read back; gateways as JSON text."""
-    path = shared_folder(spark, "roundtrip", "anomalies")
+    path = fresh_folder(spark, "roundtrip", "anomalies")
     io.write_flagged(reports.flagged_rows(reconcile_dir(spark, source_dir, ALL_RULES).flagged), path)
     return io.read_flagged(spark, path)
 
@@ -158,7 +158,7 @@ def anomalies_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report record and explanations written as JSON datasets; explanations read back."""
     r = reconcile_dir(spark, source_dir, ALL_RULES)
-    folder = shared_folder(spark, "roundtrip", "report")
+    folder = fresh_folder(spark, "roundtrip", "report")
     paths = io.report_paths(folder)
     flagged = r.flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -9,6 +9,7 @@ a cluster a machine-local folder would not be visible to every executor.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,8 @@ def shared_root(spark: SparkSession) -> str:
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root, for one named job's outputs or state."""
     return "/".join([shared_root(spark), "ledgerlens", *parts])
+
+
+def fresh_folder(spark: SparkSession, *parts: str) -> str:
+    """Like ``shared_folder``, but another folder at each call, so earlier results stay readable."""
+    return shared_folder(spark, *parts, uuid.uuid4().hex)

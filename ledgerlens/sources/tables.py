@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.schemas import ORDERS, PAYMENTS, RAW_SCHEMAS, REFUNDS, TABLES, check_columns
+from ledgerlens.schemas import AMOUNT, EVENT_TIME, ORDERS, PAYMENTS, RAW_SCHEMAS, REFUNDS, TABLES, check_columns
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -23,12 +23,23 @@ def table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
 
 
+def _is_typed(table: str, field: T.StructField) -> bool:
+    """Whether the time or amount column of ``table`` comes as a time or number instead of text."""
+    if field.name == EVENT_TIME[table]:
+        return isinstance(field.dataType, T.TimestampType | T.TimestampNTZType | T.DateType)
+    return field.name == AMOUNT[table] and isinstance(field.dataType, T.NumericType)
+
+
 def declared_schema(table: str, file_schema: T.StructType) -> T.StructType:
-    """The declared raw schema of ``table`` followed by any extra columns of the file."""
+    """The declared raw schema of ``table`` followed by any extra columns of the file.
+
+    Time and amount columns that the file already holds as times or numbers
+    keep their type.
+    """
     declared = RAW_SCHEMAS[table]
     names = set(declared.fieldNames())
     present = set(file_schema.fieldNames())
-    fields = [f for f in declared.fields if f.name in present]
+    fields = [file_schema[f.name] if _is_typed(table, file_schema[f.name]) else f for f in declared.fields if f.name in present]
     fields += [f for f in file_schema.fields if f.name not in names]
     return T.StructType(fields)
 
@@ -42,7 +53,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     check_columns(df, table)
     declared = {f.name: f.dataType for f in RAW_SCHEMAS[table].fields}
     cols = [
-        F.col(c).cast(declared[c]).alias(c) if c in declared and df.schema[c].dataType != declared[c] else F.col(c)
+        F.col(c).cast(declared[c]).alias(c) if c in declared and df.schema[c].dataType != declared[c] and not _is_typed(table, df.schema[c]) else F.col(c)
         for c in df.columns
     ]
     return df.select(*cols)

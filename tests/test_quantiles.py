@@ -1,4 +1,4 @@
-"""Exact quantiles by bracket narrowing agree with a direct computation, whatever the bracket size."""
+"""Exact quantiles agree with a direct computation, and approximate ones on small inputs too."""
 
 from __future__ import annotations
 
@@ -16,21 +16,20 @@ def _numpy_quantiles(values, probs):
     return [float(np.quantile(arr, p, method="linear")) for p in probs]
 
 
-@pytest.mark.parametrize("max_rows", [10, 200, 1_000_000])
-def test_bracket_narrowing_is_exact(spark, data_root, max_rows):
+def test_quantiles_of_order_amounts(spark, data_root):
     orders = cleaning_reports.clean_orders(spark, os.path.join(data_root, "sf0.01"))
     probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    n, got = exact_quantiles(orders, "order_amount", probs, max_bracket_rows=max_rows, accuracy=100)
+    n, got = exact_quantiles(orders, "order_amount", probs)
     values = [r[0] for r in orders.select("order_amount").where("order_amount is not null").collect()]
     assert n == len(values)
     assert got == pytest.approx(_numpy_quantiles(values, probs), rel=1e-12)
 
 
 def test_heavy_repeats_and_tiny_inputs(spark):
-    # One value covers a third of the rows; brackets must still converge.
+    # One value covers a third of the rows.
     rows = [(5.0,)] * 300 + [(float(i),) for i in range(600)]
     df = spark.createDataFrame(rows, "v double")
-    n, got = exact_quantiles(df, "v", [0.25, 0.5, 0.75], max_bracket_rows=20, accuracy=50)
+    n, got = exact_quantiles(df, "v", [0.25, 0.5, 0.75])
     assert n == 900
     assert got == pytest.approx(_numpy_quantiles([r[0] for r in rows], [0.25, 0.5, 0.75]))
     one = spark.createDataFrame([(3.0,)], "v double")
@@ -39,6 +38,7 @@ def test_heavy_repeats_and_tiny_inputs(spark):
     assert exact_quantiles(empty, "v", [0.25]) == (0, [None])
     small = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     assert exact_quantiles(small, "v", [0.25, 0.75])[1] == [1.75, 4.75]
+    assert approx_quantiles(small, "v", [0.25, 0.75])[1] == [1.75, 4.75]
 
 
 def test_approximate_quantiles_stay_within_rank_error(spark, data_root):
