@@ -20,8 +20,9 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -30,11 +31,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.textarrays import small_batches
 from ledgerlens.sources.tables import table_path
 
 WORD_END = "</w>"
 #: Words whose ids a task remembers; when full, the memory starts anew.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 150_000
+#: Pairs of tokens whose compatibility a task remembers.
+REMEMBERED_PAIRS = 100_000
 #: Ids that a task gathers before it passes them on.
 IDS_PER_BATCH = 500_000
 
@@ -72,7 +76,9 @@ class Vocabulary:
         pieces = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         # \\s of the file's pattern leaves out the separators U+001C to U+001F
         self.pieces = regex.compile(pieces.replace(r"[^\s", r"[^\p{White_Space}"))
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        #: What all special tokens begin with.
+        self.special_start = os.path.commonprefix([*self.special]) if self.special else "\n"
         self.letters = str.maketrans({chr(b): letter for b, letter in enumerate(byte_letters())})
         self.automaton = ahocorasick.Automaton()
         for text, token in self.ids.items():
@@ -80,8 +86,8 @@ class Vocabulary:
             symbols = text.removesuffix(WORD_END) + "\n" * text.endswith(WORD_END)
             self.automaton.add_word(symbols, (token, len(symbols)))
         self.automaton.make_automaton()
-        self.fits = cache(self._fits)
-        self.words: dict[bytes, tuple[bytes, str]] = {}
+        self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
+        self.words: dict[bytes, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens at one edge of ``token``, smallest first, each with the rank of the merge that ends it."""
@@ -117,49 +123,50 @@ class Vocabulary:
         """Ids of one word piece."""
         text = piece.encode().decode("latin-1").translate(self.letters) + "\n"
         n = len(text)
-        # last[i]: last token of the prefix of length i and the length of the prefix before it
-        last: list[tuple[int, int] | None] = [None] * (n + 1)
+        # last token of each prefix and its length; 0 as long as none is found
+        last, size_of = [0] * (n + 1), [0] * (n + 1)
+        fits = self.fits
         for end, (token, size) in self.automaton.iter(text):
             end += 1
+            if size_of[end]:
+                continue
             start = end - size
-            if last[end] is None and (start == 0 or (last[start] is not None and self.fits(last[start][0], token))):
-                last[end] = token, start
+            if start == 0 or (size_of[start] and fits(last[start], token)):
+                last[end], size_of[end] = token, size
         out, at = [], n
         while at:
-            token, at = last[at]
-            out.append(token)
+            out.append(last[at])
+            at -= size_of[at]
         return out[::-1]
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of a run of text without ASCII white space, special tokens included."""
         text, out = word.decode(), []
-        for part in self.split_special.split(text) if self.split_special else [text]:
+        for part in self.split_special.split(text) if self.special_start in text else [text]:
             if part in self.special:
                 out.append(self.special[part])
                 continue
             # a capital sigma turns into the plain small one wherever it stands
-            low = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            low = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for piece in self.pieces.findall(low):
                 out += self.encode_piece(piece)
         return out
 
-    def encode(self, text: bytes) -> tuple[bytes, str]:
-        """Ids of a text as little-endian unsigned 32-bit integers, and the text they decode to."""
+    def encode(self, text: bytes) -> np.ndarray:
+        """Ids of a text."""
         known, found = self.words, []
         for word in text.split():
-            pair = known.get(word)
-            if pair is None:
+            ids = known.get(word)
+            if ids is None:
                 if len(known) >= REMEMBERED_WORDS:
                     known.clear()
-                ids = self.encode_word(word)
-                pair = known[word] = np.array(ids, "<u4").tobytes(), self.decode(ids)
-            if pair[0]:
-                found.append(pair)
-        return b"".join([p[0] for p in found]), " ".join([p[1] for p in found])
+                ids = known[word] = array("I", self.encode_word(word)).tobytes()
+            found.append(ids)
+        return np.frombuffer(b"".join(found), "<u4")
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts with a blank between them, word ends included."""
-        return " ".join([self.texts[i] for i in ids])
+        return " ".join(map(self.texts.__getitem__, ids.tolist()))
 
 
 @cache
@@ -173,14 +180,15 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, form: str) -> Iterato
         kept, texts = batch.select([c for c in batch.schema.names if c != "text to encode"]), batch.column("text to encode")
         start, held, out = 0, 0, []
         for row, text in enumerate(texts):
-            ids, decoded = vocabulary.encode((text.as_py() or "").encode())
-            out.append((ids, decoded) if form == "ids" else (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-            held += len(ids) // 4
+            ids = vocabulary.encode((text.as_py() or "").encode())
+            decoded = vocabulary.decode(ids)
+            out.append((ids, decoded) if form == "ids" else (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
+            held += len(ids)
             if form == "ids" and held > IDS_PER_BATCH or row == len(texts) - 1:
                 columns = list(zip(*out, strict=True))
                 if form == "ids":
-                    offsets = np.cumsum([0, *(len(i) // 4 for i in columns[0])]).astype(np.int32)
-                    columns[0] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(columns[0]), "<u4").astype(np.int32)))
+                    offsets = np.cumsum([0, *map(len, columns[0])]).astype(np.int32)
+                    columns[0] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(columns[0]).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*kept.slice(start, row + 1 - start).columns, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns)], [*kept.schema.names, *NEW_COLUMNS[form]])
                 start, held, out = row + 1, 0, []
 
@@ -204,6 +212,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, form: str = "ids") -
     empty table gives an empty table.  ``tokenizer_path`` must be readable on
     every executor.
     """
+    small_batches(documents.sparkSession)
     new = NEW_COLUMNS[form]
     rows = documents.select(*(F.col(f"`{c}`") for c in documents.columns if c not in new), F.col("text").alias("text to encode"))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]

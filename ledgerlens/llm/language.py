@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.textarrays import Words, mix, slices, words
+from ledgerlens.llm.textarrays import Words, mix, slices, small_batches, words
 from ledgerlens.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -31,7 +31,7 @@ TEXTS_PER_LANGUAGE, LONGEST_SAMPLE = 200, 20_000
 #: Rows of the hashed weight table.
 TABLE_ROWS = 1 << 17
 #: Words labelled together in a task; a longer text is labelled alone.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 300_000
 TRAINING_STEPS, LEARNING_RATE, DECAY = 40, 0.2, 1e-6
 
 
@@ -211,6 +211,7 @@ def label_languages(documents: DataFrame, model: LanguageModel | None) -> DataFr
     replaced; all others stay, and rows keep their number.  Only ``text`` is
     read.
     """
+    small_batches(documents.sparkSession)
     rows = documents.select(*(F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score")))
     if model is None:
         return rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

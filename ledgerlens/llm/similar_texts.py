@@ -29,16 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.graphs import components
-from ledgerlens.llm.textarrays import mix, shingles, slices, words
+from ledgerlens.llm.textarrays import mix, shingles, slices, small_batches, words
 from ledgerlens.plans.workspace import shared_root
 from ledgerlens.sources.tables import table_path
 
 #: A block holds about so many shingles and sets; a unit of work has two blocks.
-BLOCK_SHINGLES, BLOCK_SETS = 1_000_000, 2_048
+BLOCK_SHINGLES, BLOCK_SETS = 500_000, 2_048
 #: Sets in one group of the token-group matrix.
 GROUP_SETS = 16
 #: Bucket marks that a task packs at a time, and parts of the hash range for each shuffle partition.
-PACKET_MARKS, PARTS = 1_000_000, 16
+PACKET_MARKS, PARTS = 300_000, 16
 #: Up to so many document ids (of 8 bytes) are sent to every executor to pick texts; above, the texts are joined.
 BROADCAST_IDS = 1_000_000
 
@@ -302,6 +302,7 @@ def similar_texts(documents: DataFrame, shingle_words: int = 5, percent: int = 8
     """
     spark = documents.sparkSession
     shared_root(spark)
+    small_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     named = texts.mapInArrow(lambda b: _named_sets(b, shingle_words), "doc_id long, n_shingles long, set_id long").checkpoint()
 

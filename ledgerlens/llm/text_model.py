@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.textarrays import Words, mix, slices, words
+from ledgerlens.llm.textarrays import Words, mix, slices, small_batches, words
 from ledgerlens.plans.workspace import shared_root
 from ledgerlens.sources.tables import table_path
 
@@ -243,6 +243,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     new = {"n_tokens": "long", "n_known": "long", "logs": "double", "score": "double", "n_bytes": "long", "rare": "array<long>"}
     shared_root(documents.sparkSession)
+    small_batches(documents.sparkSession)
     counts = training.select("text").mapInArrow(_counted, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint()
     texts = training.count()
     seen = counts.where(F.col("kind") == _WORDS).select(F.col("key").alias("word"), "n")

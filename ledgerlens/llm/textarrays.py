@@ -16,14 +16,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at a time; a longer text is handled alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+
+#: Texts that Spark hands to a Python worker at a time.
+ROWS_PER_BATCH = 1_000
 
 _ODD = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let this session hand over ROWS_PER_BATCH rows at a time.
+
+    Spark's default of 10,000 suits numbers; with whole texts it takes
+    hundreds of megabytes in every task, in Python and in Spark's own buffers.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit integers over all bits (a bijection)."""
     x = x ^ (x >> np.uint64(30))

@@ -34,10 +34,10 @@ def expected(library, text):
 def test_odd_texts(library):
     vocabulary = load_vocabulary(word_tokenizer())
     for text in ODD_TEXTS:
-        ids, decoded = vocabulary.encode((text or "").encode())
+        ids = vocabulary.encode((text or "").encode())
         want = library.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(ids, "<u4").tolist() == want, text
-        assert decoded == library.decode(want, skip_special_tokens=False)
+        assert ids.tolist() == want, text
+        assert vocabulary.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
 def test_all_documents(spark, data_root, library):
