@@ -31,6 +31,7 @@ from ledgerlens.plans.pipeline import ALL_RULES, SUMMER_WINDOW, reconcile, recon
 from ledgerlens.plans.workspace import fresh_folder
 from ledgerlens.schemas import FLAG_PREFIX
 from ledgerlens.sources import reports as io
+from ledgerlens.sources.exports import read_exports
 from ledgerlens.sources.tables import ShopTables, read_shop_tables
 
 
@@ -74,6 +75,13 @@ def run_from_folder(spark: SparkSession, source_dir: str, settings: RunSettings,
     return run_reconciliation(spark, read_shop_tables(spark, source_dir), settings, outdir, **kw)
 
 
+def run_from_files(
+    spark: SparkSession, orders: str, payments: str, refunds: str, settings: RunSettings, outdir: str, **kw
+) -> RunResult:
+    """``run_reconciliation`` over three exports, each Parquet, CSV or workbooks by the ending of its path."""
+    return run_reconciliation(spark, read_exports(spark, orders, payments, refunds), settings, outdir, **kw)
+
+
 def _job(spark: SparkSession, source_dir: str, settings: RunSettings, name: str) -> DataFrame:
     return run_from_folder(spark, source_dir, settings, fresh_folder(spark, "runs", name)).daily
 
