@@ -6,8 +6,10 @@ All texts are made up for the tests, personal data included.
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -140,6 +142,54 @@ def test_revisits_take_the_latest_matching_response(spark):
     assert found[3].headers == {"etag": 'W/"1"', "content-type": "text/html", "date": "later"}
 
 
+def test_scores_use_contexts_that_occur_once(spark):
+    """Against a context tree in plain Python; the common text outweighs the rare ones by far."""
+    rng = random.Random(4)
+    rare = ["".join(rng.choice("abcdxyz") for _ in range(30)) for _ in range(20)]
+    common = " ".join(["ab"] * 300_000)
+    asked = [*rare[:5], "unseen abc", rare[0][:9] + "q", ""]
+
+    def runs(text):
+        coded = b"\n" * 5 + text.encode() + b"\n"
+        return [(coded[i - 5 : i], coded[i]) for i in range(5, len(coded))]
+
+    counts = Counter()
+    for run in itertools.chain(runs(common), *map(runs, rare)):
+        for bit in range(8):
+            for depth in range(6):
+                counts[run[0][5 - depth :], run[1] >> 8 - bit, bit, run[1] >> 7 - bit & 1] += 1
+    longer, own = Counter(), {}
+    for context, *place in sorted({key[:3] for key in counts}, key=lambda key: -len(key[0])):
+        zeros, ones = (counts[context, *place, b] for b in (0, 1))
+        estimate = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        total = estimate if len(context) == 5 else np.logaddexp(estimate, longer[context, *place]) - math.log(2)
+        own[context, *place] = 1.0 if len(context) == 5 else math.exp(estimate - math.log(2) - total)
+        if context:
+            longer[context[1:], *place] += total
+
+    def chance(context, byte, bit):
+        mixed, left = 0.0, 1.0
+        for depth in range(6):
+            key = context[5 - depth :], byte >> 8 - bit, bit
+            zeros, ones = (counts[*key, b] for b in (0, 1))
+            weight = own.get(key, float(depth == 5) or 0.5)
+            mixed, left = mixed + left * weight * (ones + 0.5) / (zeros + ones + 1), left * (1 - weight)
+        return mixed if byte >> 7 - bit & 1 else 1 - mixed
+
+    expected = [sum(math.log10(chance(*run, bit)) for run in runs(text) for bit in range(8)) for text in asked]
+    training = spark.createDataFrame([(t,) for t in [common, *rare]], "text string")
+    found = score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), training).orderBy("doc_id").collect()
+    assert [r.score for r in found] == pytest.approx(expected, abs=1e-6)
+
+
+def test_scores_do_not_depend_on_what_is_sent_to_executors(spark, monkeypatch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(["one", "two", "three", "x"]) for _ in range(40))) for i in range(50)], "doc_id long, text string")
+    scores = [r.score for r in score_texts(docs, docs.where("doc_id > 9")).orderBy("doc_id").collect()]
+    monkeypatch.setattr("ledgerlens.llm.text_model.HEAD_RUNS", 20)
+    assert [r.score for r in score_texts(docs, docs.where("doc_id > 9")).orderBy("doc_id").collect()] == pytest.approx(scores)
+
+
 def test_held_out_languages(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "lang").collect()}
