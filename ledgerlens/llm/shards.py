@@ -5,10 +5,11 @@ takes the partial partitions with the largest spread between their fullest and
 emptiest bin and combines them in opposite order, fullest with emptiest, until
 one is left.
 
-Groups are dealt to cells by hash and each cell is differenced by one task; the
-tuples of all cells, a few numbers each, are then differenced in the same way.
-Documents of equal text form a group and stay together, unless the group alone
-outweighs an even part of a shard: then it is cut into pieces below that weight.
+Heavy groups, of which there are few, are placed first.  The others are dealt to
+cells by hash, and each cell is differenced by one task together with its part
+of what the heavy groups left uneven.  Documents of equal text form a group and
+stay together, unless the group alone outweighs a shard: then it is cut into
+pieces.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from ledgerlens.sources.tables import table_path
 
 #: Bytes that a document takes in a shard besides its text.
 ROW_BYTES = 16
-#: A piece of a group weighs at most this part of what an even bin of one cell holds, so others can level it.
+#: A group that outweighs a shard is cut into pieces of this part of one; a group is heavy above this part of an even bin of one cell.
 LARGEST_PIECE = 1 / 4
 #: Groups for each shard that are placed one by one; smaller ones are placed in tuples.
 LARGE_GROUPS = 100
@@ -66,26 +67,38 @@ def difference(sizes: np.ndarray) -> np.ndarray:
     return out
 
 
-def spread_groups(sizes: np.ndarray, bins: int) -> np.ndarray:
-    """Bin of each group, for sizes in falling order.
+def spread_groups(sizes: np.ndarray, load: np.ndarray) -> np.ndarray:
+    """Bin of each group, for sizes in falling order and bins that already hold ``load``.
 
     The largest groups are partial partitions of their own, with all other
-    bins empty; the many small ones start as tuples of like size.
+    bins empty.  Of the many small ones, some fill up the emptier bins and the
+    others start as tuples of like size.
     """
+    bins = len(load)
     alone = min(len(sizes), LARGE_GROUPS * bins)
-    tuples = alone + -(-(len(sizes) - alone) // bins)
-    start = np.zeros((tuples, bins), np.int64)
+    small = sizes[alone:]
+    # the level that the small groups reach when poured into the bins, up to the fullest one
+    level = min(((small.sum() + np.cumsum(np.sort(load))) / np.arange(1, bins + 1)).min(), load.max())
+    filling = np.searchsorted(np.cumsum(np.maximum(level - load, 0)), np.cumsum(small))
+    filling = filling[filling < bins]
+    load = load + np.bincount(filling, small[: len(filling)], bins).astype(np.int64)
+    small = small[len(filling) :]
+
+    tuples = alone + -(-len(small) // bins)
+    start = np.zeros((tuples + 1, bins), np.int64)
     start[:alone, 0] = sizes[:alone]
-    start[alone:].ravel()[: len(sizes) - alone] = sizes[alone:]
+    start[alone:tuples].ravel()[: len(small)] = small
+    start[tuples] = load
     found = difference(start)
-    return np.concatenate([found[:alone, 0], found[alone:].ravel()[: len(sizes) - alone]])
+    found = np.argsort(found[tuples])[found]
+    return np.concatenate([found[:alone, 0], filling, found[alone:tuples].ravel()[: len(small)]])
 
 
-def _binned(groups: pa.Table, bins: int) -> pa.Table:
-    """Bin of each group of a cell."""
+def _placed(groups: pa.Table, load: np.ndarray) -> pa.Table:
+    """Shard of each group, for shards that already hold ``load``."""
     groups = groups.sort_by([("size", "descending"), ("text_id", "ascending"), ("piece", "ascending")])
-    found = spread_groups(groups.column("size").to_numpy(), bins)
-    return groups.append_column("bin", pa.array(found.astype(np.int32)))
+    found = spread_groups(groups.column("size").to_numpy(), load)
+    return groups.append_column("shard", pa.array(found.astype(np.int32)))
 
 
 def assign_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
@@ -111,30 +124,28 @@ def assign_shards(documents: DataFrame, shards: int = 40) -> DataFrame:
     texts = rows.groupBy("text_id").agg(F.sum("size").alias("size")).checkpoint()
     total, count = texts.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
     cells = count // GROUPS_PER_TASK + 1
-    piece = max(total / shards / cells * LARGEST_PIECE, 1)
-    # fewer than shards * cells / LARGEST_PIECE texts are so heavy
-    heavy = texts.where(F.col("size") > piece).select("text_id", F.ceil(F.col("size") / piece).cast("int").alias("pieces"))
-    rows = rows.join(F.broadcast(heavy), "text_id", "left").withColumn("piece", F.coalesce(F.pmod("row_id", "pieces"), F.lit(0)).cast("int")).drop("pieces")
+    even = max(total / shards, 1)
+    cut = texts.where(F.col("size") > even).select("text_id", F.ceil(F.col("size") / (even * LARGEST_PIECE)).cast("int").alias("pieces"))
+    rows = rows.join(F.broadcast(cut), "text_id", "left").withColumn("piece", F.coalesce(F.pmod("row_id", "pieces"), F.lit(0)).cast("int")).drop("pieces")
     rows = rows.withColumn("cell", F.pmod(F.xxhash64("text_id", "piece"), F.lit(cells)).cast("int"))
 
-    groups = rows.groupBy("cell", "text_id", "piece").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    binned = groups.groupBy("cell").applyInArrow(lambda g: _binned(g, shards), "cell int, text_id long, piece int, size long, n long, bin int").checkpoint()
-    bins = binned.groupBy("cell", "bin").agg(F.sum("size").alias("size"), F.sum("n").alias("n")).orderBy("cell", "bin").collect()
-    order = {cell: i for i, cell in enumerate(sorted({b.cell for b in bins}))}
-    sizes = np.zeros((len(order), shards), np.int64)
-    for b in bins:
-        sizes[order[b.cell], b.bin] = b.size
-    final = difference(sizes) if len(sizes) else sizes
+    groups = rows.groupBy("cell", "text_id", "piece").agg(F.sum("size").alias("size"), F.count("*").alias("n")).checkpoint()
+    # at most shards * cells / LARGEST_PIECE groups are heavy
+    is_heavy = F.col("size") > even / cells * LARGEST_PIECE
+    heavy = _placed(groups.where(is_heavy).toArrow(), np.zeros(shards, np.int64))
+    load = np.bincount(heavy.column("shard").to_numpy(), heavy.column("size").to_numpy(), shards).astype(np.int64) // cells
+    fields = "cell int, text_id long, piece int, size long, n long, shard int"
+    placed = groups.where(~is_heavy).groupBy("cell").applyInArrow(lambda g: _placed(g, load), fields)
+    placed = placed.union(spark.createDataFrame(heavy.to_pylist(), fields)).checkpoint()
     filled, places = [0] * shards, []
-    for b in bins:
-        shard = int(final[order[b.cell], b.bin])
-        places.append((b.cell, b.bin, shard, filled[shard]))
-        filled[shard] += b.n
-    # one row for each cell and bin
-    places = F.broadcast(spark.createDataFrame(places, "cell int, bin int, shard int, first_slot long"))
-
-    found = rows.join(binned.select("text_id", "piece", "bin"), ["text_id", "piece"]).join(places, ["cell", "bin"])
-    within = F.row_number().over(Window.partitionBy("cell", "bin").orderBy("text_id", "row_id"))
+    for b in placed.groupBy("cell", "shard").agg(F.sum("n").alias("n")).orderBy("cell", "shard").collect():
+        places.append((b.cell, b.shard, filled[b.shard]))
+        filled[b.shard] += b.n
+    # one row for each cell and shard
+    places = F.broadcast(spark.createDataFrame(places, "cell int, shard int, first_slot long"))
+
+    found = rows.join(placed.select("text_id", "piece", "shard"), ["text_id", "piece"]).join(places, ["cell", "shard"])
+    within = F.row_number().over(Window.partitionBy("cell", "shard").orderBy("text_id", "row_id"))
     return found.withColumn("slot", F.col("first_slot") + within - 1).select(*old, "size", "text_crc32", "shard", "slot")
 
 

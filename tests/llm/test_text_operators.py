@@ -118,6 +118,22 @@ def test_shards_are_level_and_gapless(spark):
     assert sizes.max() - sizes.min() < 0.02 * sizes.mean() and all(sorted(s) == list(range(len(s))) for s in slots)
 
 
+def test_equal_texts_that_fit_a_shard_stay_together(spark, monkeypatch):
+    """Groups of 0.3 to 0.9 of a shard, with one cell and with several."""
+    rng = random.Random(6)
+    rows = [f"{i} " + "x" * rng.randrange(100) for i in range(3000)] + [f"copies {k}" for k in range(3) for _ in range(600 * (k + 1))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    for per_task in (1_000_000, 700):
+        monkeypatch.setattr("ledgerlens.llm.shards.GROUPS_PER_TASK", per_task)
+        found = assign_shards(docs, 6).collect()
+        sizes, shards = Counter(), {}
+        for r in found:
+            sizes[r.shard] += r.size
+            shards.setdefault(rows[r.doc_id], set()).add(r.shard)
+        assert max(map(len, shards.values())) == 1
+        assert len(sizes) == 6 and max(sizes.values()) - min(sizes.values()) < 0.02 * sum(sizes.values()) / 6
+
+
 def test_longest_url_rule_decides(spark):
     rules = (UrlRule("block", "com", "/"), UrlRule("allow", "a.com", "/x"))
     urls = ["http://A.com/x1?q", "https://b.a.com/y", "http://xa.com/x", "http://a.org/x", None, "no address", "http://a.com?x"]
