@@ -23,24 +23,28 @@ from ledgerlens.functions.parsing import ntz_literal
 from ledgerlens.schemas import AMOUNT, EVENT_TIME, MONEY, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, check_columns
 
 
+def typed_columns(schema: T.StructType, table: str) -> dict[str, Column]:
+    """Each column of a raw export of ``table`` with missing-value tokens as null, time and amount parsed."""
+    cols: dict[str, Column] = {}
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = null_missing(c)
+        if f.name == EVENT_TIME[table]:
+            c = parse_event_time(c) if isinstance(f.dataType, T.StringType) else c.cast("timestamp_ntz")
+        elif f.name == AMOUNT[table]:
+            c = parse_money(c) if isinstance(f.dataType, T.StringType) else c.try_cast(MONEY)
+        cols[f.name] = c
+    return cols
+
+
 def typed_rows(raw: DataFrame, table: str) -> DataFrame:
     """Null out missing-value tokens in every text column, then parse time and amount.
 
     Column order and names are kept; no row is dropped.
     """
     check_columns(raw, table)
-    time_col, amount_col = EVENT_TIME[table], AMOUNT[table]
-    cols: list[Column] = []
-    for f in raw.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = null_missing(c)
-        if f.name == time_col:
-            c = parse_event_time(c) if isinstance(f.dataType, T.StringType) else c.cast("timestamp_ntz")
-        elif f.name == amount_col:
-            c = parse_money(c) if isinstance(f.dataType, T.StringType) else c.try_cast(MONEY)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*(c.alias(name) for name, c in typed_columns(raw.schema, table).items()))
 
 
 def clean(raw: DataFrame, table: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every job reads its inputs with the declared raw schemas, keeps progress and
 state in a checkpoint folder, and publishes results to a table after each
-micro-batch.  Publishing goes through ``foreachBatch`` into batch-numbered
-versions (``VersionedTable``) or through the exactly-once file sink, so a
-restart after a stop resumes from the checkpoint without losing or double
+micro-batch.  Publishing goes through ``foreachBatch`` into tables that take the
+same batch twice without a change, or through the exactly-once file sink, so
+a restart after a stop resumes from the checkpoint without losing or double
 counting rows.
 
 ``run()`` processes everything available and stops (``availableNow``), the
@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.config import RunSettings
 from ledgerlens.functions.timing import MICROS_PER_HOUR, micros_between
-from ledgerlens.operators import cleaning, reconcile
-from ledgerlens.schemas import MONEY_SUM, ORDERS, PAYMENTS, RAW_SCHEMAS, REFUNDS, TABLES, clean_schema
-from ledgerlens.streaming.order_state import OrderViewState
-from ledgerlens.streaming.versioned import VersionedTable
+from ledgerlens.operators import cleaning, reconcile, reports
+from ledgerlens.operators.quantiles import amount_fences
+from ledgerlens.operators.rules import flag_anomalies, late_refund
+from ledgerlens.plans.stored_orders import StoredOrders
+from ledgerlens.schemas import FLAG_COLUMNS, MONEY_SUM, PAYMENTS, RAW_SCHEMAS, REFUNDS, TABLES, clean_schema
+from ledgerlens.sources.tables import ShopTables
+from ledgerlens.streaming.published import PublishedTable
 
 SOURCE = "source_table"
 
@@ -104,24 +108,24 @@ def cleaned_stream(raw: DataFrame, table: str) -> DataFrame:
 
 
 class KeyedAggregateJob(StreamJob):
-    """An update-mode streaming aggregate published as a per-key versioned table."""
+    """A streaming aggregate of which each micro-batch publishes the changed rows."""
 
     def __init__(self, spark, state_dir, aggregate: DataFrame, keys: list[str]):
         super().__init__(spark, state_dir)
         self.aggregate = aggregate
-        schema = T.StructType([f for f in aggregate.schema.fields])
-        self.table = VersionedTable(spark, f"{self.state_dir}/table", keys, schema)
+        self.keys = keys
+        self.table = PublishedTable(spark, f"{self.state_dir}/table")
 
     def writer(self):
         table = self.table
 
         def publish(batch: DataFrame, batch_id: int) -> None:
-            table.write(batch_id, batch)
+            table.publish(batch_id, batch)
 
         return self.aggregate.writeStream.outputMode("update").foreachBatch(publish)
 
     def current(self) -> DataFrame:
-        return self.table.current()
+        return self.table.latest_by(self.keys)
 
 
 def payment_totals_job(spark: SparkSession, payments_folder: str, state_dir: str) -> KeyedAggregateJob:
@@ -176,32 +180,80 @@ def hourly_gateway_windows_job(
 
 
 class OrderViewJob(StreamJob):
-    """The order view (and optionally daily figures and late-refund alerts) kept current.
+    """The stored order view kept current while the three exports arrive.
 
-    Orders, payments and refunds arrive as one tagged stream; each
-    micro-batch is merged by ``OrderViewState``.  Payments and refunds that
-    arrive before their order are kept and counted once the order arrives;
-    nothing is dropped for lateness.
+    Orders, payments and refunds come as one tagged stream, and each micro-batch
+    is merged into the stored view.  Payments and refunds that arrive before
+    their order are kept and count once it arrives; nothing is dropped for
+    lateness.  Jobs that publish more override ``publish``.
     """
 
-    def __init__(
-        self, spark, folders: dict[str, str], state_dir: str, *, daily=False, late_alerts=False, anomaly_settings=None
-    ):
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str):
         super().__init__(spark, state_dir)
-        self.state = OrderViewState(
-            spark, f"{self.state_dir}/state", daily=daily, late_alerts=late_alerts, anomaly_settings=anomaly_settings
-        )
+        self.store = StoredOrders(spark, f"{self.state_dir}/orders")
         self.stream = tagged_union({t: export_stream(spark, folders[t], t) for t in TABLES})
 
-    def writer(self):
-        state = self.state
+    def publish(self, batch_id: int) -> None:
+        """What to publish after a micro-batch besides the stored view."""
 
+    def writer(self):
         def merge(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
-                parts = split_tagged(batch)
-                state.apply(batch_id, parts[ORDERS], parts[PAYMENTS], parts[REFUNDS])
+                self.store.merge(ShopTables(*split_tagged(batch).values()))
             finally:
                 batch.unpersist()
+            self.publish(batch_id)
 
         return self.stream.writeStream.outputMode("append").foreachBatch(merge)
+
+
+class DailyRevenueJob(OrderViewJob):
+    """Daily revenue figures, published whole after each micro-batch (a row for each day)."""
+
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str):
+        super().__init__(spark, folders, state_dir)
+        self.daily = PublishedTable(spark, f"{self.state_dir}/daily")
+
+    def publish(self, batch_id: int) -> None:
+        self.daily.publish(batch_id, reports.daily_summary(self.store.view()))
+
+
+class AlertJob(OrderViewJob):
+    """Alerts that hold after each micro-batch (``alerts``), and those raised and withdrawn by it (``events``)."""
+
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str):
+        super().__init__(spark, folders, state_dir)
+        self.alerts = PublishedTable(spark, f"{self.state_dir}/alerts")
+        self.events = PublishedTable(spark, f"{self.state_dir}/events")
+
+    def current_alerts(self) -> DataFrame:
+        raise NotImplementedError
+
+    def publish(self, batch_id: int) -> None:
+        self.alerts.publish(batch_id, self.current_alerts())
+        now = self.alerts.edition(batch_id)
+        before = self.alerts.edition(batch_id - 1) if batch_id else now.limit(0)
+        raised = now.exceptAll(before).withColumn("raised", F.lit(True))
+        self.events.publish(batch_id, raised.union(before.exceptAll(now).withColumn("raised", F.lit(False))))
+
+
+class LateRefundJob(AlertJob):
+    """Alerts on orders whose first refund came late."""
+
+    def current_alerts(self) -> DataFrame:
+        return self.store.view().where(late_refund()).select("order_id", "order_datetime", "first_refund_time")
+
+
+class AnomalyJob(AlertJob):
+    """Alerts on every order id and anomaly rule that one of its rows breaks."""
+
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str, settings: RunSettings):
+        super().__init__(spark, folders, state_dir)
+        self.settings = settings
+
+    def current_alerts(self) -> DataFrame:
+        view = self.store.view()
+        flagged = flag_anomalies(view, self.settings, amount_fences(view, self.settings.iqr_factor))
+        flags = F.explode(F.array(*(F.when(F.col(f), F.lit(f)) for f in FLAG_COLUMNS)))
+        return flagged.select("order_id", flags.alias("flag")).where("flag is not null").distinct()

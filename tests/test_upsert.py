@@ -1,64 +1,73 @@
-"""The stored order view: daily merges, re-applied days and the one-job backfill agree."""
+"""The stored order view against the batch view over the rows loaded so far."""
 
 from __future__ import annotations
 
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import order_reports, upsert
-from ledgerlens.schemas import ORDERS, PAYMENTS, REFUNDS
-from ledgerlens.sources.tables import ShopTables
+from ledgerlens.plans import stored_orders
+from ledgerlens.plans.pipeline import build_view, clean_tables
+from ledgerlens.plans.stored_orders import StoredOrders
+from ledgerlens.plans.upsert import LoadDays, merge_load_day
+from ledgerlens.schemas import TABLES
+from ledgerlens.sources.tables import ShopTables, read_shop_tables
 
 from compare import rows_of
 
 
-def _first_days(tables, n):
-    days = upsert.load_days(tables)[:n]
-    last = F.lit(str(days[-1])).cast("date")
-    sub = ShopTables(*[tables.get(t).where(F.col("ingested_at").cast("date") <= last) for t in (ORDERS, PAYMENTS, REFUNDS)])
-    return days, sub
+@pytest.fixture(scope="module")
+def tables(spark, data_root):
+    return read_shop_tables(spark, os.path.join(data_root, "odd"))
 
 
-def test_backfill_equals_daily_merges(spark, data_root, scratch):
-    tables = upsert.read_shop_tables(spark, os.path.join(data_root, "odd"))
-    days, sub = _first_days(tables, 5)
-    daily = upsert.open_state(spark, os.path.join(scratch, "daily"))
-    for day in days:
-        upsert.merge_load_day(daily, tables, day)
-    bulk = upsert.open_state(spark, os.path.join(scratch, "bulk"))
-    upsert.backfill_load_days(bulk, sub)
-    assert rows_of(daily._log().collect()) == rows_of(bulk._log().collect())
-    assert rows_of(daily.current_view().collect()) == rows_of(bulk.current_view().collect())
+@pytest.fixture(scope="module")
+def loads(spark, tables):
+    return LoadDays(spark, tables, tempfile.mkdtemp(prefix="ledgerlens-test-"))
+
+
+def upto(tables, day):
+    return ShopTables(*(tables.get(t).where(F.col("ingested_at").cast("date") <= F.lit(day)) for t in TABLES))
 
 
-def test_reapplying_a_day_changes_nothing(spark, data_root, scratch):
-    tables = upsert.read_shop_tables(spark, os.path.join(data_root, "odd"))
-    days, _ = _first_days(tables, 3)
-    state = upsert.open_state(spark, scratch)
+def test_each_day_leaves_the_view_of_all_rows_so_far(spark, tables, loads, scratch):
+    """The last days, too, whose payments and refunds belong to orders of long ago."""
+    store = StoredOrders(spark, scratch, buckets=5)
+    days = [*loads.days[:4], *loads.days[-3:]]
+    taken = ShopTables(*(tables.get(t).where(F.col("ingested_at").cast("date").isin(days)) for t in TABLES))
     for day in days:
-        upsert.merge_load_day(state, tables, day)
-    before = rows_of(state._log().collect())
-    upsert.merge_load_day(state, tables, days[-1])
-    assert rows_of(state._log().collect()) == before
-
-
-def test_final_table_equals_order_view(spark, data_root):
-    source = os.path.join(data_root, "odd")
-    got = upsert.order_view_upsert(spark, source)
-    want = order_reports.order_view(spark, source)
-    assert got.columns == want.columns
-    assert rows_of(got.collect()) == rows_of(want.collect())
-
-
-def test_load_day_filter_reaches_the_scan(spark, data_root):
-    import contextlib
-    import io
-
-    tables = upsert.read_shop_tables(spark, os.path.join(data_root, "sf0.001"))
-    day = upsert.load_days(tables)[0]
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        upsert.loaded_on(tables.get(PAYMENTS), day).explain()
-    plan = out.getvalue()
-    assert "PushedFilters" in plan and "ingested_at" in plan.split("PushedFilters")[1].split("]")[0]
+        merge_load_day(store, loads, day)
+        want = build_view(clean_tables(upto(taken, day)))
+        assert store.view().columns == want.columns
+        assert rows_of(store.view().collect()) == rows_of(want.collect())
+
+
+def test_merging_again_after_a_stop_changes_nothing(spark, tables, loads, scratch, monkeypatch):
+    store = StoredOrders(spark, scratch, buckets=3)
+    merge_load_day(store, loads, loads.days[0])
+    # the job stops after the new rows are stored and before the view is rewritten
+    with monkeypatch.context() as stopped:
+        stopped.setattr(stored_orders.StoredOrders, "_rebuild", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_load_day(store, loads, loads.days[1])
+    for day in (*loads.days[1:3], loads.days[1], loads.days[0]):
+        merge_load_day(store, loads, day)
+    want = build_view(clean_tables(upto(tables, loads.days[2])))
+    assert rows_of(store.view().collect()) == rows_of(want.collect())
+
+
+def test_a_merge_rewrites_only_touched_buckets(spark, tables, scratch):
+    store = StoredOrders(spark, scratch, buckets=64)
+    store.merge(tables)
+    before = set(store.view().inputFiles())
+    one = tables.orders.where("order_id is not null and order_amount is not null").limit(1).withColumn("shipping_note", F.lit("moved"))
+    store.merge(ShopTables(one, tables.payments.limit(0), tables.refunds.limit(0)))
+    after = set(store.view().inputFiles())
+    assert {f.split("bucket=")[1].split("/")[0] for f in before - after} == {f.split("bucket=")[1].split("/")[0] for f in after - before}
+    assert 0 < len(after - before) < 4
+
+
+def test_a_day_reads_its_own_files(loads):
+    assert all("PartitionFilters: [isnotnull(load_day" in loads.on(loads.days[0]).get(t)._jdf.queryExecution().toString() for t in TABLES)
