@@ -60,6 +60,21 @@ def daily_report(flagged: DataFrame) -> DataFrame:
     return _with_net(out).select("date", *DAILY_MONEY, *FLAG_COLUMNS)
 
 
+def report_figures(flagged: DataFrame) -> DataFrame:
+    """The daily report's rows and one row for all orders (``overall``), undated ones included, in one aggregate.
+
+    Orders without a date have a row of their own, with a null ``date``.
+    """
+    by_day = flagged.withColumn("date", F.col("order_datetime").cast("date")).groupingSets([["date"], []], "date")
+    out = by_day.agg((F.grouping_id() > 0).alias("overall"), *_money_aggs(), *_flag_counts())
+    return _with_net(out).select("overall", "date", *DAILY_MONEY, *FLAG_COLUMNS)
+
+
+def daily_rows(figures: DataFrame) -> DataFrame:
+    """The daily report among ``report_figures``."""
+    return figures.where("not overall and date is not null").drop("overall")
+
+
 def monthly_summary(view: DataFrame) -> DataFrame:
     """Per calendar month of the order (first day of the month): rows and money."""
     out = (

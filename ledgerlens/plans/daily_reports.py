@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import explain, record, reports
 from ledgerlens.plans import reference_sql as rsql
+from ledgerlens.plans.workspace import shared_root
 from ledgerlens.plans.pipeline import ALL_RULES, clean_dir, build_view, reconcile_dir
 
 # Columns a flagged-order preview sorts on, after which rows are distinct.
@@ -62,11 +63,11 @@ def explanation_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_record(spark: SparkSession, source_dir: str) -> DataFrame:
     """The run record with every rule on: metadata, daily rows by date and anomaly counts, one row."""
+    shared_root(spark)
     r = reconcile_dir(spark, source_dir, ALL_RULES)
-    counts = reports.row_counts(r.flagged, r.cleaned.payments, r.cleaned.refunds)
-    return record.report_record(
-        counts, reports.anomaly_counts_row(r.flagged), reports.daily_report(r.flagged), r.settings
-    )
+    # the figures, a row for each day, are computed once; payments and refunds are counted on the way
+    figures = reports.report_figures(r.flagged).checkpoint()
+    return record.report_record(figures, F.lit(r.counts.payments), F.lit(r.counts.refunds), r.settings)
 
 
 def summary_statistics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from ledgerlens.config import RunSettings
 from ledgerlens.operators import cleaning, reconcile as rec
@@ -37,6 +38,28 @@ class Cleaned:
         return cleaning.successful_payments(self.payments)
 
 
+class RowCounts:
+    """Numbers of cleaned payments and refunds, counted while the order view is built from them.
+
+    They are known once the view, or what is made from it, has been computed.
+    """
+
+    def __init__(self):
+        self._payments, self._refunds = Observation(), Observation()
+
+    def watch(self, cleaned: Cleaned) -> Cleaned:
+        rows = F.count(F.lit(1)).alias("rows")
+        return Cleaned(cleaned.orders, cleaned.payments.observe(self._payments, rows), cleaned.refunds.observe(self._refunds, rows))
+
+    @property
+    def payments(self) -> int:
+        return self._payments.get["rows"]
+
+    @property
+    def refunds(self) -> int:
+        return self._refunds.get["rows"]
+
+
 @dataclass(frozen=True)
 class Reconciled:
     """Everything a run produces before writing: cleaned tables, view, fences, flags."""
@@ -46,6 +69,7 @@ class Reconciled:
     view: DataFrame
     fences: Fences
     flagged: DataFrame
+    counts: RowCounts
 
 
 def clean_tables(tables: ShopTables, settings: RunSettings | None = None) -> Cleaned:
@@ -74,10 +98,11 @@ def reconcile(tables: ShopTables, settings: RunSettings | None = None, *, approx
     """
     settings = settings or RunSettings()
     cleaned = clean_tables(tables, settings)
-    view = build_view(cleaned, settings)
+    counts = RowCounts()
+    view = build_view(counts.watch(cleaned), settings)
     fences = amount_fences(cleaned.orders, settings.iqr_factor, approximate=approximate_fences)
     flagged = flag_anomalies(view, settings, fences)
-    return Reconciled(settings, cleaned, view, fences, flagged)
+    return Reconciled(settings, cleaned, view, fences, flagged, counts)
 
 
 def reconcile_dir(spark, source_dir: str, settings: RunSettings | None = None) -> Reconciled:

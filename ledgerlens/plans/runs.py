@@ -9,10 +9,10 @@ released), and writes:
 - ``report``: one JSON record with run metadata, daily rows and anomaly counts;
 - ``explanations``: per-order explanations as a JSON-lines dataset.
 
-Every sink overwrites, so a rerun after a stop replaces partial output and
-yields the same rows.  ``profile_reports`` reads a run's summary and
-anomalies back with declared types and returns totals, previews and
-statistics.
+The four appear together once all are written, so a run that stops midway
+leaves the reports of the run before in place.  ``profile_reports`` reads the
+latest summary and anomalies back with declared types and returns totals,
+previews and statistics.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from ledgerlens.config import RunSettings
 from ledgerlens.operators import explain, reports
 from ledgerlens.operators.record import report_record
 from ledgerlens.plans.daily_reports import preview_rows
-from ledgerlens.plans.pipeline import ALL_RULES, SUMMER_WINDOW, reconcile, reconcile_dir
-from ledgerlens.plans.workspace import fresh_folder
+from ledgerlens.operators.quantiles import Fences
+from ledgerlens.plans.pipeline import ALL_RULES, SUMMER_WINDOW, RowCounts, reconcile, reconcile_dir
+from ledgerlens.plans.stored_orders import StoredCounts
+from ledgerlens.plans.workspace import fresh_folder, shared_root
 from ledgerlens.schemas import FLAG_PREFIX
 from ledgerlens.sources import reports as io
 from ledgerlens.sources.exports import read_exports
@@ -44,6 +46,31 @@ class RunResult:
     daily: DataFrame
 
 
+def publish_reports(
+    spark: SparkSession, flagged: DataFrame, fences: Fences, counts: RowCounts | StoredCounts, settings: RunSettings, outdir: str, run_time: str | None = None
+) -> RunResult:
+    """Write the four reports on ``flagged`` as a new edition under ``outdir`` and announce it.
+
+    Until then, readers see the run before.
+    """
+    shared_root(spark)
+    edition = io.new_edition(outdir)
+    paths = io.report_paths(edition)
+    flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # a row for each day; payments and refunds are counted on the way
+        figures = reports.report_figures(flagged).checkpoint()
+        io.write_daily_report(reports.daily_rows(figures), paths[io.SUMMARY])
+        record = report_record(figures, F.lit(counts.payments), F.lit(counts.refunds), settings, run_time)
+        io.write_json(record.coalesce(1), paths[io.REPORT])
+        io.write_flagged(reports.flagged_rows(flagged), paths[io.ANOMALIES])
+        io.write_json(explain.anomaly_explanations(flagged, fences), paths[io.EXPLANATIONS])
+    finally:
+        flagged.unpersist()
+    io.announce(spark, edition)
+    return RunResult(outdir, paths, io.read_daily_report(spark, paths[io.SUMMARY]))
+
+
 def run_reconciliation(
     spark: SparkSession,
     tables: ShopTables,
@@ -52,22 +79,9 @@ def run_reconciliation(
     *,
     run_time: str | None = None,
 ) -> RunResult:
-    """Clean, reconcile, flag and write the four reports under ``outdir``."""
-    paths = io.report_paths(outdir)
+    """Clean, reconcile, flag and publish the four reports under ``outdir``."""
     r = reconcile(tables, settings)
-    flagged = r.flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        daily = reports.daily_report(flagged)
-        io.write_daily_report(daily, paths[io.SUMMARY])
-        io.write_flagged(reports.flagged_rows(flagged), paths[io.ANOMALIES])
-        counts = reports.row_counts(flagged, r.cleaned.payments, r.cleaned.refunds)
-        saved_daily = io.read_daily_report(spark, paths[io.SUMMARY])
-        record = report_record(counts, reports.anomaly_counts_row(flagged), saved_daily, settings, run_time)
-        io.write_json(record.coalesce(1), paths[io.REPORT])
-        io.write_json(explain.anomaly_explanations(flagged, r.fences), paths[io.EXPLANATIONS])
-    finally:
-        flagged.unpersist()
-    return RunResult(outdir, paths, io.read_daily_report(spark, paths[io.SUMMARY]))
+    return publish_reports(spark, r.flagged, r.fences, r.counts, settings, outdir, run_time)
 
 
 def run_from_folder(spark: SparkSession, source_dir: str, settings: RunSettings, outdir: str, **kw) -> RunResult:
@@ -127,7 +141,7 @@ def profile_reports(spark: SparkSession, outdir: str) -> Profile:
 
     Fails with ``MissingReportError`` when either folder is missing.
     """
-    paths = io.report_paths(outdir)
+    paths = io.report_paths(io.latest_edition(spark, outdir))
     summary = io.read_daily_report(spark, paths[io.SUMMARY])
     anomalies = io.read_flagged(spark, paths[io.ANOMALIES])
     flags = [c for c in anomalies.columns if c.startswith(FLAG_PREFIX)]
@@ -170,8 +184,8 @@ def report_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = io.report_paths(folder)
     flagged = r.flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = reports.row_counts(flagged, r.cleaned.payments, r.cleaned.refunds)
-        record = report_record(counts, reports.anomaly_counts_row(flagged), reports.daily_report(flagged), r.settings)
+        figures = reports.report_figures(flagged).checkpoint()
+        record = report_record(figures, F.lit(r.counts.payments), F.lit(r.counts.refunds), r.settings)
         io.write_json(record.coalesce(1), paths[io.REPORT])
         io.write_json(explain.anomaly_explanations(flagged, r.fences), paths[io.EXPLANATIONS])
     finally:

@@ -15,6 +15,7 @@ the files that hold other buckets.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,6 +40,12 @@ VIEW_SCHEMA = T.StructType([
 ])
 
 
+@dataclass(frozen=True)
+class StoredCounts:
+    payments: int
+    refunds: int
+
+
 class StoredOrders:
     """Cleaned rows and the order view under ``folder``, for exports that arrive in batches.
 
@@ -89,6 +96,10 @@ class StoredOrders:
             rows = rows.where(F.col(BUCKET).isin(buckets))
         return rows.select(*clean_schema(table).names).distinct()
 
+    def counts(self) -> StoredCounts:
+        """Numbers of distinct cleaned payments and refunds taken in so far."""
+        return StoredCounts(self.rows(PAYMENTS).count(), self.rows(REFUNDS).count())
+
     def view(self) -> DataFrame:
         """The stored order view."""
         return self.spark.read.schema(VIEW_SCHEMA).parquet(self.view_path).drop(BUCKET)

@@ -120,3 +120,16 @@ def test_report_record_nests_the_daily_report(spark, data_root):
     meta = record.select("metadata.*").first()
     assert meta["anomaly_summary"].asDict() == counts
     assert meta["filters"].asDict() == {"date_from": None, "date_to": None, "offhours": "21:00-09:00", "weekend": True}
+
+
+def test_readers_see_the_run_before_until_all_reports_are_written(spark, data_root, scratch, monkeypatch):
+    source = os.path.join(data_root, "sf0.001")
+    runs.run_from_folder(spark, source, RunSettings(), scratch)
+    before = rows_of(runs.profile_reports(spark, scratch).totals.collect())
+    with monkeypatch.context() as stopped:
+        stopped.setattr(runs.explain, "anomaly_explanations", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            runs.run_from_folder(spark, source, RunSettings(weekend=True), scratch)
+    assert rows_of(runs.profile_reports(spark, scratch).totals.collect()) == before
+    runs.run_from_folder(spark, source, RunSettings(weekend=True), scratch)
+    assert rows_of(runs.profile_reports(spark, scratch).totals.collect()) != before

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans import stored_orders
 from ledgerlens.plans.pipeline import build_view, clean_tables
 from ledgerlens.plans.stored_orders import StoredOrders
-from ledgerlens.plans.upsert import LoadDays, merge_load_day
+from ledgerlens.plans.upsert import Loads, merge_load_day
 from ledgerlens.schemas import TABLES
 from ledgerlens.sources.tables import ShopTables, read_shop_tables
 
@@ -25,7 +25,7 @@ def tables(spark, data_root):
 
 @pytest.fixture(scope="module")
 def loads(spark, tables):
-    return LoadDays(spark, tables, tempfile.mkdtemp(prefix="ledgerlens-test-"))
+    return Loads(spark, tables, tempfile.mkdtemp(prefix="ledgerlens-test-"))
 
 
 def upto(tables, day):
@@ -35,7 +35,7 @@ def upto(tables, day):
 def test_each_day_leaves_the_view_of_all_rows_so_far(spark, tables, loads, scratch):
     """The last days, too, whose payments and refunds belong to orders of long ago."""
     store = StoredOrders(spark, scratch, buckets=5)
-    days = [*loads.days[:4], *loads.days[-3:]]
+    days = [*loads.periods[:4], *loads.periods[-3:]]
     taken = ShopTables(*(tables.get(t).where(F.col("ingested_at").cast("date").isin(days)) for t in TABLES))
     for day in days:
         merge_load_day(store, loads, day)
@@ -46,15 +46,15 @@ def test_each_day_leaves_the_view_of_all_rows_so_far(spark, tables, loads, scrat
 
 def test_merging_again_after_a_stop_changes_nothing(spark, tables, loads, scratch, monkeypatch):
     store = StoredOrders(spark, scratch, buckets=3)
-    merge_load_day(store, loads, loads.days[0])
+    merge_load_day(store, loads, loads.periods[0])
     # the job stops after the new rows are stored and before the view is rewritten
     with monkeypatch.context() as stopped:
         stopped.setattr(stored_orders.StoredOrders, "_rebuild", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            merge_load_day(store, loads, loads.days[1])
-    for day in (*loads.days[1:3], loads.days[1], loads.days[0]):
+            merge_load_day(store, loads, loads.periods[1])
+    for day in (*loads.periods[1:3], loads.periods[1], loads.periods[0]):
         merge_load_day(store, loads, day)
-    want = build_view(clean_tables(upto(tables, loads.days[2])))
+    want = build_view(clean_tables(upto(tables, loads.periods[2])))
     assert rows_of(store.view().collect()) == rows_of(want.collect())
 
 
@@ -70,4 +70,4 @@ def test_a_merge_rewrites_only_touched_buckets(spark, tables, scratch):
 
 
 def test_a_day_reads_its_own_files(loads):
-    assert all("PartitionFilters: [isnotnull(load_day" in loads.on(loads.days[0]).get(t)._jdf.queryExecution().toString() for t in TABLES)
+    assert all("PartitionFilters: [isnotnull(loaded" in loads.of(loads.periods[0]).get(t)._jdf.queryExecution().toString() for t in TABLES)
