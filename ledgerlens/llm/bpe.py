@@ -21,7 +21,7 @@ import json
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 
 import ahocorasick
@@ -35,7 +35,7 @@ from ledgerlens.llm.textarrays import small_batches
 from ledgerlens.sources.tables import table_path
 
 WORD_END = "</w>"
-#: Words whose ids a task remembers; when full, the memory starts anew.
+#: Words whose ids a task remembers.
 REMEMBERED_WORDS = 150_000
 #: Pairs of tokens whose compatibility a task remembers.
 REMEMBERED_PAIRS = 100_000
@@ -56,6 +56,20 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+class Memory(dict):
+    """What ``find`` gives for each word; when full, the memory starts anew."""
+
+    def __init__(self, find: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        found = self[word] = self.find(word)
+        return found
+
+
 class Vocabulary:
     """A tokenizer file's tokens and merges, with encoding and decoding of words."""
 
@@ -87,7 +101,9 @@ class Vocabulary:
             self.automaton.add_word(symbols, (token, len(symbols)))
         self.automaton.make_automaton()
         self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
-        self.words: dict[bytes, bytes] = {}
+        self.words = Memory(lambda word: array("I", self.encode_word(word)).tobytes())
+        #: Each word's decoded tokens, every one with a blank before it.
+        self.spelled = Memory(lambda word: "".join(f" {self.texts[i]}" for i in array("I", self.words[word])).encode())
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens at one edge of ``token``, smallest first, each with the rank of the merge that ends it."""
@@ -154,15 +170,11 @@ class Vocabulary:
 
     def encode(self, text: bytes) -> np.ndarray:
         """Ids of a text."""
-        known, found = self.words, []
-        for word in text.split():
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = known[word] = array("I", self.encode_word(word)).tobytes()
-            found.append(ids)
-        return np.frombuffer(b"".join(found), "<u4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), "<u4")
+
+    def decode_encoded(self, text: bytes) -> str:
+        """What the ids of ``text`` decode to: the tokens' texts with a blank between them, word ends included."""
+        return b"".join(map(self.spelled.__getitem__, text.split()))[1:].decode()
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts with a blank between them, word ends included."""
@@ -174,36 +186,41 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+#: For each form of the result: its columns and how they come from a text and its ids.
+FORMS = {
+    "ids": {"token_ids": "array<int>"},
+    "texts": {"token_ids": "array<int>", "decoded": "string"},
+    "digests": {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"},
+}
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, form: str) -> Iterator[pa.RecordBatch]:
     vocabulary = load_vocabulary(path)
     for batch in batches:
-        kept, texts = batch.select([c for c in batch.schema.names if c != "text to encode"]), batch.column("text to encode")
+        kept, texts = batch.select([c for c in batch.schema.names if c != "text to encode"]), batch.column("text to encode").cast(pa.binary())
         start, held, out = 0, 0, []
         for row, text in enumerate(texts):
-            ids = vocabulary.encode((text.as_py() or "").encode())
-            decoded = vocabulary.decode(ids)
-            out.append((ids, decoded) if form == "ids" else (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-            held += len(ids)
-            if form == "ids" and held > IDS_PER_BATCH or row == len(texts) - 1:
+            text = text.as_py() or b""
+            ids = vocabulary.encode(text)
+            if form == "digests":
+                out.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(vocabulary.decode_encoded(text).encode()).hexdigest()))
+            else:
+                out.append((ids, vocabulary.decode_encoded(text)) if form == "texts" else (ids,))
+                held += len(ids)
+            if held > IDS_PER_BATCH or row == len(texts) - 1:
                 columns = list(zip(*out, strict=True))
-                if form == "ids":
+                if form != "digests":
                     offsets = np.cumsum([0, *map(len, columns[0])]).astype(np.int32)
                     columns[0] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(columns[0]).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*kept.slice(start, row + 1 - start).columns, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns)], [*kept.schema.names, *NEW_COLUMNS[form]])
+                yield pa.RecordBatch.from_arrays([*kept.slice(start, row + 1 - start).columns, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns)], [*kept.schema.names, *FORMS[form]])
                 start, held, out = row + 1, 0, []
 
 
-NEW_COLUMNS = {
-    "ids": {"token_ids": "array<int>", "decoded": "string"},
-    "digests": {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"},
-}
-
-
 def encode_texts(documents: DataFrame, tokenizer_path: str, form: str = "ids") -> DataFrame:
     """Encode and decode the whole ``text`` of each row.
 
-    ``form`` "ids" adds token_ids and decoded (the ids' tokens with a blank
-    between them).  "digests" adds n_tokens and the SHA-256 of ids (as
+    ``form`` "ids" adds token_ids; "texts" also adds decoded (the ids' tokens
+    with a blank between them).  "digests" adds n_tokens and the SHA-256 of ids (as
     little-endian unsigned 32-bit integers) and of the decoded text.  Columns
     of these names are replaced; other columns stay as they are.
 
@@ -213,7 +230,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, form: str = "ids") -
     every executor.
     """
     small_batches(documents.sparkSession)
-    new = NEW_COLUMNS[form]
+    new = FORMS[form]
     rows = documents.select(*(F.col(f"`{c}`") for c in documents.columns if c not in new), F.col("text").alias("text to encode"))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]]
     return rows.mapInArrow(lambda b: _encoded(b, tokenizer_path, form), ", ".join([*fields, *(f"{c} {t}" for c, t in new.items())]))

@@ -13,6 +13,8 @@ Everything is a built-in expression on the text's own row; no value leaves it.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from ledgerlens.llm.columns import bind
 from ledgerlens.sources.tables import table_path
 
 ROUNDS = 8
-#: Key of the ready-made report; give your own secret key to ``pseudonymise`` in production.
-REPORT_KEY = "document pseudonyms"
+#: Session setting that holds the secret key.
+KEY_SETTING = "spark.ledgerlens.pseudonym.key"
+#: Country codes of one and of two digits; all others have three.
+COUNTRY_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Each kind's pattern, in the order in which they are tried at a place.
@@ -107,9 +111,30 @@ def _card(found: Column, key: Column) -> Column:
 
 
 def _phone(found: Column, key: Column) -> Column:
-    country = F.regexp_extract(found, r"^\+\d{1,3}", 0)
-    own = found.substr(F.length(country) + 1, F.length(found))
-    return F.concat(country, bind(F.regexp_replace(own, "[^0-9]", ""), lambda d: _into(own, permute_digits(d, F.concat_ws("/", key, country)))))
+    """Another number of the same country, however the digits are set apart."""
+
+    def replaced(digits: Column) -> Column:
+        country = F.regexp_extract(digits, f"^(?:{COUNTRY_CODE})", 0)
+        own = digits.substr(F.length(country) + 1, F.length(digits))
+        return _into(found, F.concat(country, permute_digits(own, F.concat_ws("/", key, country))))
+
+    return bind(F.regexp_replace(found, "[^0-9]", ""), replaced)
+
+
+def _security(found: Column, key: Column) -> Column:
+    """Another valid number: areas are 001 to 899 without 666; no group or serial is all zeros."""
+    area, group, serial = (F.substring(found, *part).cast("long") for part in ((1, 3), (5, 2), (8, 4)))
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    rank = area - 1 - (area > 666).cast("long")
+
+    def written(s: Column) -> Column:
+        new_area = F.floor(s["l"] / 99) + 1
+        new_area = new_area + (new_area >= 666).cast("long")
+        parts = ((new_area, 3), (s["l"] % 99 + 1, 2), (s["r"] + 1, 4))
+        return F.concat_ws("-", *(F.lpad(n.cast("string"), width, "0") for n, width in parts))
+
+    sides = feistel(rank * 99 + group - 1, serial - 1, F.lit(898 * 99), F.lit(9_999), key)
+    return F.when(valid, bind(sides, written)).otherwise(found)
 
 
 def _address(found: Column, key: Column) -> Column:
@@ -152,7 +177,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(is_kind("secret"), digest.substr(F.lit(1), F.length(found)))
         .when(is_kind("address"), _address(found, own("address")))
         .when(is_kind("date"), _date(found, own("date")))
-        .when(is_kind("security"), _into(found, permute_digits(F.regexp_replace(found, "-", ""), own("security"))))
+        .when(is_kind("security"), _security(found, own("security")))
         .when(found.startswith("+"), _phone(found, own("phone")))
         .otherwise(_card(found, own("card")))
     )
@@ -186,6 +211,11 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     return held.select(*(new_text if c == "text" else F.col(f"`{c}`") for c in held.columns[:-1]), F.coalesce(F.col("`text with pseudonyms`.n"), F.lit(0)).cast("long").alias("n_replaced"))
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``KEY_SETTING``; without one, a new key, whose pseudonyms link texts of one run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data."""
-    return pseudonymise(spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text"), REPORT_KEY)
+    return pseudonymise(spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text"), secret_key(spark))

@@ -46,15 +46,17 @@ RULES = (
 )
 
 _BLANKS = " \t\n\x0b\f\r"
+#: Marks that may stand next to a stop word.
+_MARKS = ".,;:!?()[]\"'-\u2013\u2014\u00ab\u00bb\u201c\u201d\u2018\u2019"
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(words: Column, most: int = 1 << 24) -> Column:
     """Words inside three-word windows that occur twice or more.
 
     Windows are sorted by hash with their place in the low 24 bits, so equal
     ones are neighbours.  40 bits of hash remain; a window counts as repeated
     if it has an equal neighbour by the upper and by the lower half of its
-    64-bit hash.
+    64-bit hash.  A text of more windows is sorted by pairs of hash and place.
     """
     place = (1 << 24) - 1
 
@@ -65,7 +67,12 @@ def _repeated_words(words: Column) -> Column:
         packed = F.sort_array(F.transform(windows, lambda h, i: F.shiftleft(F.shiftright(h, left), 24).bitwiseOR(i.cast("long"))))
         return bind(packed, lambda s: F.transform(F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1))), lambda x: x.bitwiseAND(place)))
 
-    both = bind(run_hashes(words, 3), lambda w: F.sort_array(F.array_intersect(repeated(w, 24), repeated(w, 0))))
+    def repeated_pairs(windows: Column) -> Column:
+        pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i"))))
+        known = lambda found: F.coalesce(found, F.lit(False))
+        return bind(pairs, lambda s: F.sort_array(F.transform(F.filter(s, lambda x, i: known(x["h"] == F.get(s, i - 1)["h"]) | known(x["h"] == F.get(s, i + 1)["h"])), lambda x: x["i"])))
+
+    both = bind(run_hashes(words, 3), lambda w: F.when(F.size(w) <= most, F.sort_array(F.array_intersect(repeated(w, 24), repeated(w, 0)))).otherwise(repeated_pairs(w)))
     return bind(both, lambda p: F.aggregate(F.transform(p, lambda x, i: F.least(F.coalesce(F.get(p, i + 1) - x, F.lit(3)), F.lit(3))), F.lit(0).cast("long"), lambda a, x: a + x))
 
 
@@ -78,7 +85,7 @@ def quality_measures(text: Column) -> dict[str, Column]:
         "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
         "line_counts": bind(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))),
         "n_repeat_words": _repeated_words(F.col("words")),
-        "n_stop_words": F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))),
+        "n_stop_words": F.size(F.filter(F.split(F.translate(F.lower(text), _BLANKS + _MARKS, " " * len(_BLANKS + _MARKS)), " "), lambda w: w.isin(*STOP_WORDS))),
     }
 
 

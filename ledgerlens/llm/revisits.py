@@ -74,9 +74,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("address").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select("address", "part", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
     found = laid.withColumn("before", F.last("full", ignorenulls=True).over(before)).where("full is null").join(carried, ["address", "part"])
-    found = found.select("record_id", F.coalesce("before", "carried").alias("source"))
+    # one row for repeated revisits, which all find the same
+    moment = ["record_id", "address", "captured_at"]
+    found = found.groupBy(*moment).agg(F.max(F.coalesce("before", "carried")).alias("source"))
 
-    revisits = records.where(F.col("status") == NOT_MODIFIED).drop("payload").join(found, "record_id", "left")
+    revisits = records.where(F.col("status") == NOT_MODIFIED).drop("payload").withColumn("address", canonical_url(F.col("url"))).join(found, moment, "left")
     own = F.struct(F.col("headers")["etag"].alias("etag"), F.col("headers")["last-modified"].alias("modified"))
     outcome = F.when(F.col("source").isNull(), "missing").when(_same_content(F.col("source"), own), "resolved").otherwise("changed")
     revisits = revisits.withColumn("outcome", outcome).withColumn("source_id", F.when(F.col("outcome") == "resolved", F.col("source.source_id")))

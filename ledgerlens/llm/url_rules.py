@@ -20,7 +20,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import bind
 from ledgerlens.plans.workspace import shared_root
 from ledgerlens.sources.tables import table_path
 
@@ -55,12 +54,16 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every rule text that would fit: each parent domain with each start of the path of the given lengths, longest first."""
-    labels = F.split(host, r"\.")
-    domains = bind(labels, lambda x: F.transform(x, lambda _, i: F.array_join(F.slice(x, i + 1, F.size(x)), ".")))
-    starts = F.filter(F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths)), lambda p: p.isNotNull())
-    keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p))))
+def rule_keys(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column:
+    """Every text of a rule's form that would fit, longest first.
+
+    A rule's form is its number of domain labels and the length of its path,
+    so a host of very many labels gives no more texts than others.
+    """
+    labels = F.length(host) - F.length(F.translate(host, ".", "")) + 1
+    forms = sorted({(r.host.count(".") + 1, len(r.path)) for r in rules})
+    texts = (F.when((labels >= n) & (F.length(path) >= size), F.concat(F.substring_index(host, ".", -n), F.substring(path, 1, size))) for n, size in forms)
+    keys = F.filter(F.array(*texts), lambda k: k.isNotNull())
     longest_first = F.array_sort(keys, lambda a, b: F.length(b) - F.length(a))
     return F.when(host != "", longest_first).otherwise(F.array().cast("array<string>"))
 
@@ -73,8 +76,13 @@ def _bit(place: Column) -> Column:
 class Level:
     """One Bloom filter as a column test."""
 
-    def __init__(self, keys: DataFrame) -> None:
-        """Encode the ``key`` column; only words of 64 bits with a bit set are collected."""
+    def __init__(self, keys: DataFrame, number: int) -> None:
+        """Encode the ``key`` column; only words of 64 bits with a bit set are collected.
+
+        Each ``number`` has hashes of its own, so that two keys with equal bits
+        in one level differ in a later one.
+        """
+        self.number = number
         self.words = max(1, keys.count() * BITS_PER_KEY // 64 + 1)
         places = F.array(*(self._place(F.col("key"), i) for i in range(HASHES)))
         bits = keys.select(F.explode(places).alias("p")).groupBy((F.col("p") / 64).cast("int").alias("word"))
@@ -82,7 +90,7 @@ class Level:
         self.bits = F.array(*(F.lit(held.get(i, 0)).cast("long") for i in range(self.words)))
 
     def _place(self, key: Column, turn: int) -> Column:
-        return F.pmod(F.xxhash64(key, F.lit(turn)), F.lit(self.words * 64))
+        return F.pmod(F.xxhash64(key, F.lit(self.number * HASHES + turn)), F.lit(self.words * 64))
 
     def passes(self, key: Column) -> Column:
         def is_set(place: Column) -> Column:
@@ -99,7 +107,7 @@ class Cascade:
         self.levels: list[Level] = []
         inside, outside = inside.checkpoint(), outside.checkpoint()
         while not inside.isEmpty():
-            self.levels.append(Level(inside))
+            self.levels.append(Level(inside, len(self.levels)))
             inside, outside = outside.where(self.levels[-1].passes(F.col("key"))).checkpoint(), inside
 
     def holds(self, key: Column) -> Column:
@@ -125,7 +133,7 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], otherwise: str = "a
     rows = pages.select(*(F.col(f"`{c}`") for c in pages.columns if c not in new), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     if not rules:
         return rows.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise)})
-    keys = rule_keys(F.col("host"), F.col("path"), sorted({len(r.path) for r in rules}))
+    keys = rule_keys(F.col("host"), F.col("path"), rules)
     universe = rows.select("host", "path").distinct().select(F.explode(keys).alias("key")).distinct().checkpoint()
     listed = spark.createDataFrame([(r.host + r.path, r.verdict) for r in rules], "key string, verdict string")
     known = Cascade(listed.select("key"), universe)

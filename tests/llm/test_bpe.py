@@ -38,6 +38,7 @@ def test_odd_texts(library):
         want = library.encode(text or "", add_special_tokens=False).ids
         assert ids.tolist() == want, text
         assert vocabulary.decode(ids) == library.decode(want, skip_special_tokens=False)
+        assert vocabulary.decode_encoded((text or "").encode()) == vocabulary.decode(ids)
 
 
 def test_all_documents(spark, data_root, library):
@@ -51,7 +52,7 @@ def test_all_documents(spark, data_root, library):
 
 def test_clashing_columns_and_empty_table(spark):
     rows = spark.createDataFrame([(1, "the cat", 5, "x"), (1, "the cat", 5, "x"), (None, None, None, None)], "doc_id long, text string, token_ids int, `a b` string")
-    out = encode_texts(rows, word_tokenizer())
+    out = encode_texts(rows, word_tokenizer(), "texts")
     assert out.columns == ["doc_id", "text", "a b", "token_ids", "decoded"]
     found = sorted(out.collect(), key=lambda r: r.doc_id or 0)
     assert found[0].token_ids == [] and found[0].decoded == ""
