@@ -36,9 +36,9 @@ from ledgerlens.sources.tables import table_path
 
 WORD_END = "</w>"
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 600_000
 #: Pairs of tokens whose compatibility a task remembers.
-REMEMBERED_PAIRS = 100_000
+REMEMBERED_PAIRS = 300_000
 #: Ids that a task gathers before it passes them on.
 IDS_PER_BATCH = 500_000
 
@@ -57,16 +57,25 @@ def byte_letters() -> list[str]:
 
 
 class Memory(dict):
-    """What ``find`` gives for each word; when full, the memory starts anew."""
+    """What ``find`` gives for each word.
 
-    def __init__(self, find: Callable[[bytes], bytes]) -> None:
+    When half full, the words so far become the older half, which gives way to
+    the next one; words that are used again move on, so frequent ones stay.
+    """
+
+    def __init__(self, find: Callable[[bytes], object]) -> None:
         super().__init__()
         self.find = find
+        self.older: dict[bytes, object] = {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
+    def __missing__(self, word: bytes) -> object:
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.older = dict(self)
             self.clear()
-        found = self[word] = self.find(word)
+        found = self.older.get(word)
+        if found is None:
+            found = self.find(word)
+        self[word] = found
         return found
 
 
@@ -102,8 +111,7 @@ class Vocabulary:
         self.automaton.make_automaton()
         self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
         self.words = Memory(lambda word: array("I", self.encode_word(word)).tobytes())
-        #: Each word's decoded tokens, every one with a blank before it.
-        self.spelled = Memory(lambda word: "".join(f" {self.texts[i]}" for i in array("I", self.words[word])).encode())
+        self.spelled_words = Memory(self._spelled)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens at one edge of ``token``, smallest first, each with the rank of the merge that ends it."""
@@ -137,20 +145,20 @@ class Vocabulary:
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one word piece."""
-        text = piece.encode().decode("latin-1").translate(self.letters) + "\n"
+        text = (piece if piece.isalpha() and piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)) + "\n"
         n = len(text)
-        # last token of each prefix and its length; 0 as long as none is found
-        last, size_of = [0] * (n + 1), [0] * (n + 1)
+        # last token of the prefix that ends at each letter, and its length; 0 as long as none is found
+        last, size_of = [0] * n, [0] * n
         fits = self.fits
-        for end, (token, size) in self.automaton.iter(text):
-            end += 1
+        for end, match in self.automaton.iter(text):
             if size_of[end]:
                 continue
-            start = end - size
-            if start == 0 or (size_of[start] and fits(last[start], token)):
+            token, size = match
+            before = end - size
+            if before < 0 or (size_of[before] and fits(last[before], token)):
                 last[end], size_of[end] = token, size
-        out, at = [], n
-        while at:
+        out, at = [], n - 1
+        while at >= 0:
             out.append(last[at])
             at -= size_of[at]
         return out[::-1]
@@ -172,9 +180,15 @@ class Vocabulary:
         """Ids of a text."""
         return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), "<u4")
 
-    def decode_encoded(self, text: bytes) -> str:
-        """What the ids of ``text`` decode to: the tokens' texts with a blank between them, word ends included."""
-        return b"".join(map(self.spelled.__getitem__, text.split()))[1:].decode()
+    def _spelled(self, word: bytes) -> tuple[bytes, bytes]:
+        """A word's ids and its decoded tokens, every one with a blank before it."""
+        ids = self.encode_word(word)
+        return array("I", ids).tobytes(), "".join(f" {self.texts[i]}" for i in ids).encode()
+
+    def encode_and_decode(self, text: bytes) -> tuple[np.ndarray, bytes]:
+        """Ids of a text and what they decode to."""
+        words = list(map(self.spelled_words.__getitem__, text.split()))
+        return np.frombuffer(b"".join([ids for ids, _ in words]), "<u4"), b"".join([spelled for _, spelled in words])[1:]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' texts with a blank between them, word ends included."""
@@ -201,11 +215,11 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, form: str) -> Iterato
         start, held, out = 0, 0, []
         for row, text in enumerate(texts):
             text = text.as_py() or b""
-            ids = vocabulary.encode(text)
+            ids, decoded = (vocabulary.encode(text), b"") if form == "ids" else vocabulary.encode_and_decode(text)
             if form == "digests":
-                out.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(vocabulary.decode_encoded(text).encode()).hexdigest()))
+                out.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
             else:
-                out.append((ids, vocabulary.decode_encoded(text)) if form == "texts" else (ids,))
+                out.append((ids, decoded.decode())[: len(FORMS[form])])
                 held += len(ids)
             if held > IDS_PER_BATCH or row == len(texts) - 1:
                 columns = list(zip(*out, strict=True))

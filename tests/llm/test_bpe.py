@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ledgerlens.llm import bpe
 from ledgerlens.llm.bpe import encode_texts, encoded_documents, load_vocabulary, word_tokenizer
 
 # Made up for the test: repeated letters, marks, scripts, special tokens, controls, white space of all kinds.
@@ -38,7 +39,8 @@ def test_odd_texts(library):
         want = library.encode(text or "", add_special_tokens=False).ids
         assert ids.tolist() == want, text
         assert vocabulary.decode(ids) == library.decode(want, skip_special_tokens=False)
-        assert vocabulary.decode_encoded((text or "").encode()) == vocabulary.decode(ids)
+        both = vocabulary.encode_and_decode((text or "").encode())
+        assert (both[0].tolist(), both[1].decode()) == (want, vocabulary.decode(ids))
 
 
 def test_all_documents(spark, data_root, library):
@@ -58,3 +60,13 @@ def test_clashing_columns_and_empty_table(spark):
     assert found[0].token_ids == [] and found[0].decoded == ""
     assert found[1] == found[2] and found[1].decoded == "the</w> cat</w>"
     assert encode_texts(rows.limit(0), word_tokenizer()).collect() == []
+
+
+def test_memory_keeps_words_in_use(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 10)
+    asked = []
+    memory = bpe.Memory(lambda word: asked.append(word) or word * 2)
+    for i in range(100):
+        assert memory["often"] == "oftenoften" and memory[f"w{i}"] == f"w{i}" * 2
+        assert len(memory) + len(memory.older) <= 10
+    assert asked.count("often") == 1
