@@ -6,15 +6,16 @@ out into payment x refund pairs.  The aggregates are partial (map-side), so
 an installment order holding a large share of all payment rows is summed in
 every task before the shuffle and reaches the reducer as one row per task.
 
-The two left joins are plain equi-joins on ``order_id``.  The aggregated sides
-grow with the number of orders, so no broadcast is forced; adaptive execution
-may still pick one at run time from the measured size.  An order id is expected
-on a few order rows only: rows of one id are joined in one task.
+Payments and refunds go through one aggregate, whose result meets the orders in
+one join on ``order_id``.  The aggregated side grows with the number of orders,
+so no broadcast is forced.  As nothing after the join relies on how its rows
+lie, adaptive execution can split an order id that is on very many order rows
+over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import MONEY_SUM
@@ -24,7 +25,7 @@ def _sum_or_zero(col: str):
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)
 
 
-def sorted_gateways(col: str = "gateway"):
+def sorted_gateways(col: str = "gateway", has_null: Column | None = None) -> Column:
     """Aggregate: distinct gateway texts sorted by code point, a null gateway last.
 
     ``collect_set`` drops nulls, so a null gateway is tracked separately and
@@ -32,7 +33,7 @@ def sorted_gateways(col: str = "gateway"):
     by the number of distinct gateway spellings.
     """
     named = F.array_sort(F.collect_set(col))
-    has_null = F.max(F.col(col).isNull())
+    has_null = F.max(F.col(col).isNull()) if has_null is None else has_null
     return F.when(has_null, F.concat(named, F.array(F.lit(None).cast("string")))).otherwise(named)
 
 
@@ -53,15 +54,6 @@ def gateway_sets(success: DataFrame) -> DataFrame:
     return success.groupBy("order_id").agg(sorted_gateways().alias("gateways_used"))
 
 
-def payment_summary(success: DataFrame) -> DataFrame:
-    """Payment totals and gateway sets in one aggregate (one shuffle of payments)."""
-    return success.groupBy("order_id").agg(
-        _sum_or_zero("paid_amount").alias("success_sum"),
-        F.min("payment_datetime").alias("first_success_time"),
-        sorted_gateways().alias("gateways_used"),
-    )
-
-
 def refund_totals(refunds: DataFrame) -> DataFrame:
     """Per ``order_id`` of cleaned refunds: ``refund_sum`` and ``first_refund_time``.
 
@@ -73,6 +65,20 @@ def refund_totals(refunds: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(success: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Payment totals, gateway set and refund totals per ``order_id``, in one aggregate over both tables."""
+    paid = success.select("order_id", F.lit(True).alias("is_payment"), "paid_amount", "payment_datetime", "gateway")
+    refunded = refunds.select("order_id", F.lit(False).alias("is_payment"), "refund_amount", "refund_datetime")
+    gateways = sorted_gateways(has_null=F.max(F.col("is_payment") & F.col("gateway").isNull()))
+    return paid.unionByName(refunded, allowMissingColumns=True).groupBy("order_id").agg(
+        _sum_or_zero("paid_amount").alias("success_sum"),
+        F.min("payment_datetime").alias("first_success_time"),
+        F.when(F.max("is_payment"), gateways).alias("gateways_used"),
+        _sum_or_zero("refund_amount").alias("refund_sum"),
+        F.min("refund_datetime").alias("first_refund_time"),
+    )
+
+
 def order_view(orders: DataFrame, success: DataFrame, refunds: DataFrame) -> DataFrame:
     """One row per cleaned order row with its payment and refund totals.
 
@@ -81,9 +87,7 @@ def order_view(orders: DataFrame, success: DataFrame, refunds: DataFrame) -> Dat
     from ``orders`` do not appear.  Rows sharing an ``order_id`` each receive
     the full totals of that id, so the row count equals ``orders``'s.
     """
-    paid = payment_summary(success)
-    refunded = refund_totals(refunds)
-    joined = orders.join(paid, "order_id", "left").join(refunded, "order_id", "left")
+    joined = orders.join(order_totals(success, refunds), "order_id", "left")
     order_cols = [F.col(c) for c in orders.columns]
     return joined.select(
         *order_cols,

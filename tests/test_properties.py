@@ -65,3 +65,25 @@ def test_plans_run_no_python_and_no_global_window(base):
         plan = out.getvalue()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
         assert "Window" not in plan
+
+
+def test_an_order_id_on_a_third_of_all_rows_is_split(spark):
+    """No task of the join reads all order rows of one id."""
+    from ledgerlens.operators.reconcile import order_view
+
+    orders = spark.range(60_000).selectExpr("if(id % 3 = 0, 'hot', concat('o', id)) as order_id", "id as place", "repeat(uuid(), 5) as note").repartition(12).persist()
+    paid = spark.range(60_000).selectExpr("if(id % 3 = 0, 'hot', concat('o', id)) as order_id", "cast(1 as decimal(18,4)) as paid_amount", "cast(null as timestamp_ntz) as payment_datetime", "'g' as gateway")
+    refunds = paid.selectExpr("order_id", "paid_amount as refund_amount", "payment_datetime as refund_datetime")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        view = order_view(orders, paid, refunds)
+        tasks = view.select("order_id", F.spark_partition_id().alias("task")).where("order_id = 'hot'").groupBy("task").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+        orders.unpersist()
+    assert sum(t["count"] for t in tasks) == 20_000
+    assert len(tasks) > 1 and max(t["count"] for t in tasks) < 10_000
