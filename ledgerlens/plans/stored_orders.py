@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,4 +103,10 @@ class StoredOrders:
 
     def view(self) -> DataFrame:
         """The stored order view."""
-        return self.spark.read.schema(VIEW_SCHEMA).parquet(self.view_path).drop(BUCKET)
+        try:
+            return self.spark.read.schema(VIEW_SCHEMA).parquet(self.view_path).drop(BUCKET)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # no row has been taken in yet
+            return self.spark.createDataFrame([], VIEW_SCHEMA).drop(BUCKET)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans import stored_orders
 from ledgerlens.plans.pipeline import build_view, clean_tables
 from ledgerlens.plans.stored_orders import StoredOrders
-from ledgerlens.plans.upsert import Loads, merge_load_day
+from ledgerlens.plans.upsert import Loads, merge_load_day, order_view_upsert
 from ledgerlens.schemas import TABLES
 from ledgerlens.sources.tables import ShopTables, read_shop_tables
 
@@ -71,3 +71,15 @@ def test_a_merge_rewrites_only_touched_buckets(spark, tables, scratch):
 
 def test_a_day_reads_its_own_files(loads):
     assert all("PartitionFilters: [isnotnull(loaded" in loads.of(loads.periods[0]).get(t)._jdf.queryExecution().toString() for t in TABLES)
+
+
+def test_history_and_daily_merges_give_the_whole_view(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    want = build_view(clean_tables(read_shop_tables(spark, source)))
+    assert rows_of(order_view_upsert(spark, source, daily=3).collect()) == rows_of(want.collect())
+
+
+def test_no_rows_give_an_empty_view(spark, tables, scratch):
+    store = StoredOrders(spark, scratch)
+    store.merge(ShopTables(*(tables.get(t).limit(0) for t in TABLES)))
+    assert store.view().count() == 0
