@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from ledgerlens.plans import audit_reports, business_reports, cleaning_reports, daily_reports, order_reports, quality_reports
+from ledgerlens.plans import audit_reports, bookkeeping_reports, business_reports, cleaning_reports, daily_reports, order_reports, quality_reports
 
 from compare import assert_same, duck
 
-MODULES = (audit_reports, cleaning_reports, order_reports, daily_reports, business_reports, quality_reports)
+MODULES = (audit_reports, bookkeeping_reports, cleaning_reports, order_reports, daily_reports, business_reports, quality_reports)
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
