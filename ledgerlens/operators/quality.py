@@ -8,6 +8,8 @@ table in one place.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,32 +119,23 @@ def padded_ids(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Id values with leading or trailing blanks or tabs, and whether their trimmed form exists.
 
     For ``order_id`` columns the trimmed form is looked up among cleaned order
-    ids; for other id columns among the ids of the same column.
+    ids; for other id columns among the ids of the same column.  All id columns
+    are counted in one pass over each table and then meet by trimmed form.
     """
-    order_ids = cleaned[ORDERS].select(F.col("order_id").alias("trimmed")).distinct()
-    parts = []
-    for table in TABLES:
-        for column in ID_COLUMNS[table]:
-            ids = cleaned[table].select(F.col(column).alias("raw_id"))
-            padded = (
-                ids.where(F.col("raw_id") != F.regexp_replace("raw_id", _EDGE_BLANKS, ""))
-                .groupBy("raw_id").agg(F.count(F.lit(1)).alias("rows"))
-                .withColumn("trimmed", F.regexp_replace("raw_id", _EDGE_BLANKS, ""))
-            )
-            known = order_ids if column == "order_id" else ids.select(F.col("raw_id").alias("trimmed")).distinct()
-            # Probe the (large) known ids with the (small) set of trimmed forms.
-            hits = known.join(padded.select("trimmed").distinct(), "trimmed", "left_semi").withColumn("hit", F.lit(True))
-            matched = padded.join(hits, "trimmed", "left")
-            parts.append(
-                matched.select(
-                    F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "raw_id", "rows",
-                    F.coalesce(F.col("hit"), F.lit(False)).alias("matches_trimmed"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def ids(table: str) -> DataFrame:
+        columns = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_id")) for c in ID_COLUMNS[table]))
+        return cleaned[table].select(F.lit(table).alias("table_name"), F.explode(columns).alias("id")).select("table_name", "id.*")
+
+    counted = reduce(DataFrame.union, map(ids, TABLES)).groupBy("table_name", "column_name", "raw_id").agg(F.count("*").alias("rows"))
+    trimmed = F.regexp_replace("raw_id", _EDGE_BLANKS, "").alias("trimmed")
+    padded = F.col("raw_id") != F.col("trimmed")
+    known = ~padded & ((F.col("column_name") != "order_id") | (F.col("table_name") == ORDERS))
+    forms = counted.select("*", trimmed).groupBy("column_name", "trimmed").agg(
+        F.max(known).alias("matches_trimmed"), F.collect_list(F.when(padded, F.struct("table_name", "raw_id", "rows"))).alias("padded")
+    )
+    return forms.select("column_name", "matches_trimmed", F.explode("padded").alias("p")).select(
+        "p.table_name", "column_name", "p.raw_id", "p.rows", "matches_trimmed"
+    )
 
 
 def unparsable_values(raw: dict[str, DataFrame]) -> DataFrame:

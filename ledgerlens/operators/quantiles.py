@@ -31,16 +31,18 @@ def _positions(n: int, probabilities: list[float]) -> list[tuple[int, int, float
     return [(low, min(low + 1, n - 1), (n - 1) * p - low) for low, p in zip(lows, probabilities, strict=True)]
 
 
-def exact_quantiles(values: DataFrame, column: str, probabilities: list[float]) -> tuple[int, list[float | None]]:
+def exact_quantiles(values: DataFrame, column: str, probabilities: list[float], rows: str | None = None) -> tuple[int, list[float | None]]:
     """Exact linearly interpolated quantiles of ``column`` (nulls skipped).
 
     Returns the non-null count and one double per probability (None when no
     value is present).  The quantile at ``p`` over ``n`` sorted values sits at
     position ``h = (n - 1) p`` counted from 0, interpolated between the values
-    at ``floor(h)`` and ``floor(h) + 1``.
+    at ``floor(h)`` and ``floor(h) + 1``.  For values that are counted already,
+    ``rows`` names the column that says how often each occurs.
     """
     shared_root(values.sparkSession)
-    counted = values.select(F.col(column).alias("v")).where("v is not null").groupBy("v").agg(F.count(F.lit(1)).alias("rows"))
+    each = values.select(F.col(column).alias("v"), (F.lit(1) if rows is None else F.col(rows)).cast("long").alias("rows"))
+    counted = each.where("v is not null").groupBy("v").agg(F.sum("rows").alias("rows"))
     laid = counted.repartitionByRange("v").withColumn("part", F.spark_partition_id()).checkpoint()
     parts = laid.groupBy("part").agg(F.sum("rows").alias("rows")).orderBy("part").collect()
     n = sum(p["rows"] for p in parts)
@@ -103,10 +105,13 @@ class Fences:
         )
 
 
-def amount_fences(orders: DataFrame, factor: float = 1.5, approximate: bool = False) -> Fences:
-    """Quartiles of ``order_amount`` over ``orders`` (nulls skipped) and their fences."""
+def amount_fences(orders: DataFrame, factor: float = 1.5, approximate: bool = False, rows: str | None = None) -> Fences:
+    """Quartiles of ``order_amount`` over ``orders`` (nulls skipped) and their fences.
+
+    ``rows`` is as in ``exact_quantiles``.
+    """
     if approximate:
         n, (q1, q3) = approx_quantiles(orders, "order_amount", [0.25, 0.75])
     else:
-        n, (q1, q3) = exact_quantiles(orders, "order_amount", [0.25, 0.75])
+        n, (q1, q3) = exact_quantiles(orders, "order_amount", [0.25, 0.75], rows)
     return Fences(q1, q3, n, factor)

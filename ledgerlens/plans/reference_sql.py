@@ -8,11 +8,11 @@ SQL is written independently of the DataFrame code, from the same rules.
 
 from __future__ import annotations
 
-from ledgerlens.functions.parsing import AMOUNT_PATTERN, EVENT_TIME_PATTERN, MISSING_TOKENS
-
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-_TIME = EVENT_TIME_PATTERN.strip("^$")
-_AMOUNT = AMOUNT_PATTERN.strip("^$")
+# Written out here, so that a wrong pattern in the library shows up as a difference.
+_TOKENS = """'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
+  '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"""
+_TIME = r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})[ \t]+([0-9]{1,2}):([0-9]{1,2})"
+_AMOUNT = r"[ \t]*([+-]?(?:[0-9]+\.[0-9]*|[0-9]+|\.[0-9]+))[ \t]*"
 
 
 def nul(c: str) -> str:

@@ -1,6 +1,6 @@
 """The order view kept as a stored table that newly loaded rows are merged into.
 
-Two plain Parquet tables lie under one folder:
+Plain Parquet tables lie under one folder:
 
 - ``rows`` holds every cleaned row of the three exports.  A merge only appends
   to it, and readers drop repeats, so applying a batch again, also after a stop
@@ -8,6 +8,8 @@ Two plain Parquet tables lie under one folder:
 - ``view`` holds the order view, partitioned by a hash bucket of ``order_id``.
   A merge rebuilds the buckets that the batch touches from ``rows`` and
   overwrites only those partitions.
+- ``amounts`` (if asked for) counts the order rows of each amount, by bucket, so
+  that the outlier fences follow every merge without reading the view.
 
 Rows lie sorted by bucket within each file, so that a merge skips the parts of
 the files that hold other buckets.
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import cleaning, reconcile
-from ledgerlens.schemas import MONEY_SUM, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES, check_columns, clean_schema
+from ledgerlens.operators.quantiles import Fences, amount_fences
+from ledgerlens.schemas import MONEY, MONEY_SUM, ORDERS, PAYMENTS, REFUNDS, REQUIRED_KEYS, TABLES, check_columns, clean_schema
 from ledgerlens.sources.tables import ShopTables
 
 BUCKET, KIND = "bucket", "kind"
@@ -39,6 +42,7 @@ VIEW_SCHEMA = T.StructType([
     T.StructField("first_refund_time", T.TimestampNTZType()),
     T.StructField(BUCKET, T.IntegerType()),
 ])
+AMOUNT_SCHEMA = T.StructType([T.StructField("order_amount", MONEY), T.StructField("count", T.LongType()), T.StructField(BUCKET, T.IntegerType())])
 
 
 @dataclass(frozen=True)
@@ -50,16 +54,19 @@ class StoredCounts:
 class StoredOrders:
     """Cleaned rows and the order view under ``folder``, for exports that arrive in batches.
 
-    ``buckets`` is the number of parts in which the view is rewritten; it must
-    stay the same for one folder.
+    ``buckets`` is the number of parts in which the view is rewritten, and
+    ``count_amounts`` keeps what ``fences`` needs; both must stay the same for
+    one folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16, count_amounts: bool = False):
         self.spark = spark
         self.buckets = buckets
+        self.count_amounts = count_amounts
         self._columns: dict[tuple[str, str], list[Column]] = {}
         self.rows_path = f"{folder.rstrip('/')}/rows"
         self.view_path = f"{folder.rstrip('/')}/view"
+        self.amounts_path = f"{folder.rstrip('/')}/amounts"
 
     def _cleaned(self, raw: DataFrame, table: str) -> DataFrame:
         """Typed rows with all required ids, on the columns of the ``rows`` table."""
@@ -88,7 +95,24 @@ class StoredOrders:
         view = reconcile.order_view(orders, cleaning.successful_payments(payments), refunds)
         view = view.select("*", self._bucket(F.col("order_id")))
         # few files for each bucket, however large a bucket is
-        view.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.view_path)
+        self._overwrite(view.hint("rebalance", BUCKET), self.view_path)
+        if self.count_amounts:
+            rebuilt = self._stored(self.view_path, VIEW_SCHEMA).where(F.col(BUCKET).isin(buckets))
+            self._overwrite(rebuilt.groupBy("order_amount", BUCKET).count().select(*AMOUNT_SCHEMA.names), self.amounts_path)
+
+    @staticmethod
+    def _overwrite(rows: DataFrame, path: str) -> None:
+        """Replace the buckets that ``rows`` holds."""
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+    def _stored(self, path: str, schema: T.StructType) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # no row has been taken in yet
+            return self.spark.createDataFrame([], schema)
 
     def rows(self, table: str, buckets: list[int] | None = None) -> DataFrame:
         """Distinct cleaned rows of ``table`` taken in so far, of all buckets or of some."""
@@ -103,10 +127,10 @@ class StoredOrders:
 
     def view(self) -> DataFrame:
         """The stored order view."""
-        try:
-            return self.spark.read.schema(VIEW_SCHEMA).parquet(self.view_path).drop(BUCKET)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # no row has been taken in yet
-            return self.spark.createDataFrame([], VIEW_SCHEMA).drop(BUCKET)
+        return self._stored(self.view_path, VIEW_SCHEMA).drop(BUCKET)
+
+    def fences(self, factor: float = 1.5) -> Fences:
+        """Outlier fences of all stored order rows, from the counted amounts."""
+        if not self.count_amounts:
+            raise ValueError("fences need a store that counts amounts (count_amounts=True)")
+        return amount_fences(self._stored(self.amounts_path, AMOUNT_SCHEMA), factor, rows="count")

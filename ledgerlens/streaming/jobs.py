@@ -28,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.config import RunSettings
 from ledgerlens.functions.timing import MICROS_PER_HOUR, micros_between
 from ledgerlens.operators import cleaning, reconcile, reports
-from ledgerlens.operators.quantiles import amount_fences
 from ledgerlens.operators.rules import flag_anomalies, late_refund
 from ledgerlens.plans.stored_orders import StoredOrders
 from ledgerlens.schemas import FLAG_COLUMNS, MONEY_SUM, PAYMENTS, RAW_SCHEMAS, REFUNDS, TABLES, clean_schema
@@ -188,9 +187,12 @@ class OrderViewJob(StreamJob):
     lateness.  Jobs that publish more override ``publish``.
     """
 
+    #: Whether the store counts amounts, for outlier fences.
+    count_amounts = False
+
     def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str):
         super().__init__(spark, state_dir)
-        self.store = StoredOrders(spark, f"{self.state_dir}/orders")
+        self.store = StoredOrders(spark, f"{self.state_dir}/orders", count_amounts=self.count_amounts)
         self.stream = tagged_union({t: export_stream(spark, folders[t], t) for t in TABLES})
 
     def publish(self, batch_id: int) -> None:
@@ -248,12 +250,14 @@ class LateRefundJob(AlertJob):
 class AnomalyJob(AlertJob):
     """Alerts on every order id and anomaly rule that one of its rows breaks."""
 
+    count_amounts = True
+
     def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str, settings: RunSettings):
         super().__init__(spark, folders, state_dir)
         self.settings = settings
 
     def current_alerts(self) -> DataFrame:
         view = self.store.view()
-        flagged = flag_anomalies(view, self.settings, amount_fences(view, self.settings.iqr_factor))
+        flagged = flag_anomalies(view, self.settings, self.store.fences(self.settings.iqr_factor))
         flags = F.explode(F.array(*(F.when(F.col(f), F.lit(f)) for f in FLAG_COLUMNS)))
         return flagged.select("order_id", flags.alias("flag")).where("flag is not null").distinct()

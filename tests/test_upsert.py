@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.quantiles import amount_fences
 from ledgerlens.plans import stored_orders
 from ledgerlens.plans.pipeline import build_view, clean_tables
 from ledgerlens.plans.stored_orders import StoredOrders
@@ -83,3 +84,13 @@ def test_no_rows_give_an_empty_view(spark, tables, scratch):
     store = StoredOrders(spark, scratch)
     store.merge(ShopTables(*(tables.get(t).limit(0) for t in TABLES)))
     assert store.view().count() == 0
+
+
+def test_fences_follow_the_merges(spark, tables, scratch):
+    store = StoredOrders(spark, scratch, buckets=3, count_amounts=True)
+    assert store.fences().count == 0
+    for part in (F.col("order_id") < "5", F.col("order_id") >= "5", F.lit(True)):
+        store.merge(ShopTables(*(tables.get(t).where(part) for t in TABLES)))
+        assert store.fences() == amount_fences(store.view())
+    with pytest.raises(ValueError, match="count_amounts"):
+        StoredOrders(spark, scratch).fences()
