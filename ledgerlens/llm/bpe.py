@@ -228,6 +228,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], path: str, form: str) -> Iterato
                     columns[0] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(columns[0]).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*kept.slice(start, row + 1 - start).columns, *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns)], [*kept.schema.names, *FORMS[form]])
                 start, held, out = row + 1, 0, []
+    # the process goes on to other work
+    vocabulary.words.older, vocabulary.spelled_words.older = {}, {}
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str, form: str = "ids") -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.graphs import components
 from ledgerlens.llm.textarrays import mix, shingles, slices, small_batches, words
-from ledgerlens.plans.workspace import shared_root
+from ledgerlens.plans.workspace import fresh_folder, shared_root
 from ledgerlens.sources.tables import table_path
 
 #: A block holds about so many shingles and sets; a unit of work has two blocks.
@@ -39,6 +39,8 @@ BLOCK_SHINGLES, BLOCK_SETS = 500_000, 2_048
 GROUP_SETS = 16
 #: Bucket marks that a task packs at a time, and parts of the hash range for each shuffle partition.
 PACKET_MARKS, PARTS = 300_000, 16
+#: While marks travel, a set goes by so many bits of its id (sets that agree in them count as one until they are compared), and needs end here.
+KEY_BITS, MOST_NEEDED = 40, 127
 #: Up to so many document ids (of 8 bytes) are sent to every executor to pick texts; above, the texts are joined.
 BROADCAST_IDS = 1_000_000
 
@@ -128,13 +130,33 @@ def _same_mark(marks: np.ndarray, sets: np.ndarray, needs: np.ndarray) -> tuple[
     return [marks, sets, needs], new, shared
 
 
-def _packets(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _part(marks: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the hash range in which each mark lies."""
+    return ((marks >> np.uint64(32)).astype(np.int64) * parts >> 32).astype(np.int32)
+
+
+def _narrow(marks: np.ndarray, keys: np.ndarray, needs: np.ndarray) -> list[np.ndarray]:
+    """The lower half of the marks and of the set keys; the rest of the keys goes with the needs."""
+    return [marks.astype(np.uint32).view(np.int32), keys.astype(np.uint32).view(np.int32), ((keys >> np.uint64(32)).astype(np.int16) << 7 | needs).astype(np.int16)]
+
+
+def _widen(part: int | np.ndarray, marks: np.ndarray, keys: np.ndarray, needs: np.ndarray) -> list[np.ndarray]:
+    """Marks (part and lower half), set keys and needs from what ``_narrow`` gave."""
+    high = np.asarray(part, np.int64).astype(np.uint64) << np.uint64(32)
+    return [high | marks.view(np.uint32), (needs >> 7).astype(np.uint64) << np.uint64(32) | keys.view(np.uint32), needs & np.int16(MOST_NEEDED)]
+
+
+def _packets(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int, key_bits: int = KEY_BITS) -> Iterator[pa.RecordBatch]:
     """Bucket marks of many sets, packed by part of the hash range.
 
     A mark that several sets of one packet have travels on with one of them
     only, with a need of 0; all of them are put into a part below 0, where
     nothing is left to compare.  So a mark that very many sets share does not
     gather them in one task.
+
+    A mark travels as its part and its lower 32 bits, with a set key of
+    ``key_bits``: 10 bytes.  Marks or keys that agree by chance only add sets to
+    compare.
     """
     bands = size_bands(percent, 1 << 20)
     marks, sets, needs, held = [], [], [], 0
@@ -145,11 +167,12 @@ def _packets(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts:
         done = [c[shared] for c in rows]
         rows[2] = np.where(shared, 0, rows[2]).astype(np.int16)
         rows = [c[new] for c in rows]
-        part = (rows[0] >> np.uint64(32)).astype(np.int64) * parts >> 32
+        part = _part(rows[0], parts)
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         ends = [*cuts[1:], len(part)]
-        columns = [[d, *(c[i:k] for i, k in zip(cuts, ends, strict=True))] for d, c in zip(done, rows, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array([-1 - len(part) % parts, *part[cuts]], pa.int32()), *(_lists(c) for c in columns)], ["part", "marks", "sets", "needs"])
+        columns = [[d, *(c[i:k] for i, k in zip(cuts, ends, strict=True))] for d, c in zip(_narrow(*done), _narrow(*rows), strict=True)]
+        columns.append([_part(done[0], parts), *[np.zeros(0, np.int32)] * len(cuts)])
+        return pa.RecordBatch.from_arrays([pa.array([-1 - len(part) % parts, *part[cuts]], pa.int32()), *(_lists(c) for c in columns)], ["part", "marks", "sets", "needs", "parts"])
 
     for batch in batches:
         for _, tokens in _text_sets(batch, size):
@@ -162,8 +185,8 @@ def _packets(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts:
                 if high >= n:
                     own, need = bucket_marks(tokens, k, buckets, percent)
                     marks.append(own)
-                    needs.append(min(need, 32_767))
-                    sets.append(_set_id(tokens))
+                    needs.append(min(need, MOST_NEEDED))
+                    sets.append(_set_id(tokens) & (1 << key_bits) - 1)
                     held += len(own)
             if held > PACKET_MARKS:
                 yield pack()
@@ -173,11 +196,11 @@ def _packets(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts:
 
 
 def _shared_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(mark, set_id, need) wherever several sets have the mark, from packets sorted by part."""
+    """(mark, set_key, need) wherever several sets have the mark, from packets sorted by part."""
     part, held = None, []
 
     def rows(columns: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], ["mark", "set_id", "need"])
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], ["mark", "set_key", "need"])
 
     def close() -> Iterator[pa.RecordBatch]:
         if held:
@@ -187,15 +210,14 @@ def _shared_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         for i, own in enumerate(batch.column("part").to_pylist()):
-            packet = [batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("marks", "sets", "needs")]
-            packet = [packet[0].view(np.uint64), packet[1].view(np.uint64), packet[2]]
+            *packet, parts = (batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("marks", "sets", "needs", "parts"))
             if own < 0:
-                yield rows(packet)
+                yield rows(_widen(parts, *packet))
                 continue
             if own != part:
                 yield from close()
                 part, held = own, []
-            held.append([c.copy() for c in packet])
+            held.append(_widen(own, *packet))
     yield from close()
 
 
@@ -307,16 +329,23 @@ def similar_texts(documents: DataFrame, shingle_words: int = 5, percent: int = 8
     named = texts.mapInArrow(lambda b: _named_sets(b, shingle_words), "doc_id long, n_shingles long, set_id long").checkpoint()
 
     parts = PARTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packets = texts.mapInArrow(lambda b: _packets(b, shingle_words, percent, parts), "part int, marks array<long>, sets array<long>, needs array<short>")
-    shared = packets.repartition("part").sortWithinPartitions("part").mapInArrow(_shared_marks, "mark long, set_id long, need short").checkpoint()
-    enough = shared.groupBy("set_id", "need").count().where("count >= need").select("set_id", "need")
-    shared = shared.join(enough, ["set_id", "need"], "left_semi")
-    first = shared.groupBy("mark").agg(F.min("set_id").alias("b"))
-    near = components(shared.join(first, "mark").select(F.col("set_id").alias("a"), "b"))
+    packets = texts.mapInArrow(lambda b: _packets(b, shingle_words, percent, parts, KEY_BITS), "part int, marks array<int>, sets array<int>, needs array<short>, parts array<int>")
+    # many rows where texts are alike; as columns they take a third of a checkpoint's space
+    shared_path = fresh_folder(spark, "shared-marks")
+    packets.repartition("part").sortWithinPartitions("part").mapInArrow(_shared_marks, "mark long, set_key long, need short").write.parquet(shared_path)
+    shared = spark.read.schema("mark long, set_key long, need short").parquet(shared_path)
+    enough = shared.groupBy("set_key", "need").count().where("count >= need").select("set_key", "need")
+    shared = shared.join(enough, ["set_key", "need"], "left_semi")
+    first = shared.groupBy("mark").agg(F.min("set_key").alias("b"))
+    near = components(shared.join(first, "mark").select(F.col("set_key").alias("a"), "b"))
     near = near.union(near.select(F.col("component").alias("vertex"), "component").distinct())
 
     sets = named.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    candidates = near.join(sets, near.vertex == sets.set_id).select("component", "set_id", "doc_id", "n")
+    keyed = sets.withColumn("set_key", F.col("set_id").bitwiseAND(F.lit((1 << KEY_BITS) - 1)))
+    # different sets with one key share no mark, as they counted as one
+    twins = keyed.groupBy("set_key").count().where("count > 1").select("set_key", "set_key")
+    near = near.union(twins)
+    candidates = near.join(keyed, near.vertex == keyed.set_key).select("component", "set_id", "doc_id", "n")
     blocks = candidates.groupBy("component").agg(F.greatest(F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     candidates = candidates.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).checkpoint()
 

@@ -12,9 +12,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import similar_texts as similar_texts_module
 from ledgerlens.llm.contamination import shared_passages
 from ledgerlens.llm.graphs import components
 from ledgerlens.llm.language import document_languages, label_languages, train
@@ -90,6 +92,24 @@ def test_similar_texts_equal_brute_force(spark, size, percent):
     assert found == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_marks_travel_in_ten_bytes_unchanged():
+    texts = [" ".join(f"w{i * k % 997}" for i in range(400)) for k in range(1, 30)]
+    packets = list(similar_texts_module._packets(iter([pa.RecordBatch.from_pydict({"text": [*texts, texts[0] + " more"]})]), 5, 80, 64))
+    held = [p.schema.field(c).type.value_type.bit_width for p in packets for c in ("marks", "sets", "needs")]
+    assert sum(held) == 80 * len(packets)
+    marks, keys, needs = np.array([5 << 32 | 0xFFFFFFFF, 5 << 32], np.uint64), np.array([(1 << 40) - 1, 1 << 39], np.uint64), np.array([127, 0], np.int16)
+    assert [c.tolist() for c in similar_texts_module._widen(5, *similar_texts_module._narrow(marks, keys, needs))] == [marks.tolist(), keys.tolist(), needs.tolist()]
+
+
+def test_sets_with_one_key_are_compared(spark, monkeypatch):
+    """With keys of one bit nearly all sets count as one while their marks travel."""
+    monkeypatch.setattr(similar_texts_module, "KEY_BITS", 1)
+    texts = [" ".join(f"w{k * 100 + i}" for i in range(60)) for k in range(6)]
+    rows = list(enumerate([*texts, *(f"{t} more" for t in texts)]))
+    found = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i % 6 for i in range(12)}
+
+
 def test_shared_passages_of_short_and_long_items(spark):
     bench = spark.createDataFrame([(1, "one two three"), (2, " ".join(f"w{i}" for i in range(12)))], "item_id long, text string")
     texts = ["x One, TWO; three y", "w0 w1 w2 w3 w4 w5 w6 w7 w8", "z " + " ".join(f"w{i}" for i in range(1, 12)), "one two"]
