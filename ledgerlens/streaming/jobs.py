@@ -127,25 +127,25 @@ class KeyedAggregateJob(StreamJob):
         return self.table.latest_by(self.keys)
 
 
-def payment_totals_job(spark: SparkSession, payments_folder: str, state_dir: str) -> KeyedAggregateJob:
+def payment_totals_job(spark: SparkSession, payments_folder: str, state_dir: str, files_per_trigger: int = 1) -> KeyedAggregateJob:
     """Per order id, successful payment sum and earliest time, kept current as payments arrive."""
-    paid = cleaning.successful_payments(cleaned_stream(export_stream(spark, payments_folder, PAYMENTS), PAYMENTS))
+    paid = cleaning.successful_payments(cleaned_stream(export_stream(spark, payments_folder, PAYMENTS, files_per_trigger), PAYMENTS))
     return KeyedAggregateJob(spark, state_dir, reconcile.payment_totals(paid), ["order_id"])
 
 
-def refund_totals_job(spark: SparkSession, refunds_folder: str, state_dir: str) -> KeyedAggregateJob:
+def refund_totals_job(spark: SparkSession, refunds_folder: str, state_dir: str, files_per_trigger: int = 1) -> KeyedAggregateJob:
     """Per order id, refund sum and earliest time, kept current as refunds arrive."""
-    refunds = cleaned_stream(export_stream(spark, refunds_folder, REFUNDS), REFUNDS)
+    refunds = cleaned_stream(export_stream(spark, refunds_folder, REFUNDS, files_per_trigger), REFUNDS)
     return KeyedAggregateJob(spark, state_dir, reconcile.refund_totals(refunds), ["order_id"])
 
 
 class PaymentDedupJob(StreamJob):
     """Cleaned payments, each distinct row appended once to a Parquet table."""
 
-    def __init__(self, spark, payments_folder: str, state_dir: str):
+    def __init__(self, spark, payments_folder: str, state_dir: str, files_per_trigger: int = 1):
         super().__init__(spark, state_dir)
         self.table_path = f"{self.state_dir}/table"
-        self.rows = cleaned_stream(export_stream(spark, payments_folder, PAYMENTS), PAYMENTS)
+        self.rows = cleaned_stream(export_stream(spark, payments_folder, PAYMENTS, files_per_trigger), PAYMENTS)
 
     def writer(self):
         return self.rows.writeStream.outputMode("append").format("parquet").option("path", self.table_path)
@@ -155,7 +155,7 @@ class PaymentDedupJob(StreamJob):
 
 
 def hourly_gateway_windows_job(
-    spark: SparkSession, payments_folder: str, state_dir: str, late_hours: int = 48
+    spark: SparkSession, payments_folder: str, state_dir: str, late_hours: int = 48, files_per_trigger: int = 1
 ) -> KeyedAggregateJob:
     """Successful payments per gateway and hour of payment time; rows loaded too late counted apart.
 
@@ -164,7 +164,7 @@ def hourly_gateway_windows_job(
     (hour, gateway, late) group, which is bounded by the time span of the
     data and the gateway names, not by the number of payments.
     """
-    paid = cleaning.successful_payments(cleaned_stream(export_stream(spark, payments_folder, PAYMENTS), PAYMENTS))
+    paid = cleaning.successful_payments(cleaned_stream(export_stream(spark, payments_folder, PAYMENTS, files_per_trigger), PAYMENTS))
     dated = paid.where(F.col("payment_datetime").isNotNull())
     late = micros_between(F.col("payment_datetime"), F.col("ingested_at")) > F.lit(late_hours * MICROS_PER_HOUR)
     agg = dated.groupBy(
@@ -185,15 +185,19 @@ class OrderViewJob(StreamJob):
     is merged into the stored view.  Payments and refunds that arrive before
     their order are kept and count once it arrives; nothing is dropped for
     lateness.  Jobs that publish more override ``publish``.
+
+    Each micro-batch brings the whole view up to date, so its cost grows with
+    all rows so far: for a long history raise ``files_per_trigger`` (files of
+    each export in one micro-batch) instead of taking many small steps.
     """
 
     #: Whether the store counts amounts, for outlier fences.
     count_amounts = False
 
-    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str):
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str, files_per_trigger: int = 1):
         super().__init__(spark, state_dir)
         self.store = StoredOrders(spark, f"{self.state_dir}/orders", count_amounts=self.count_amounts)
-        self.stream = tagged_union({t: export_stream(spark, folders[t], t) for t in TABLES})
+        self.stream = tagged_union({t: export_stream(spark, folders[t], t, files_per_trigger) for t in TABLES})
 
     def publish(self, batch_id: int) -> None:
         """What to publish after a micro-batch besides the stored view."""
@@ -213,8 +217,8 @@ class OrderViewJob(StreamJob):
 class DailyRevenueJob(OrderViewJob):
     """Daily revenue figures, published whole after each micro-batch (a row for each day)."""
 
-    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str):
-        super().__init__(spark, folders, state_dir)
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str, files_per_trigger: int = 1):
+        super().__init__(spark, folders, state_dir, files_per_trigger)
         self.daily = PublishedTable(spark, f"{self.state_dir}/daily")
 
     def publish(self, batch_id: int) -> None:
@@ -224,8 +228,8 @@ class DailyRevenueJob(OrderViewJob):
 class AlertJob(OrderViewJob):
     """Alerts that hold after each micro-batch (``alerts``), and those raised and withdrawn by it (``events``)."""
 
-    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str):
-        super().__init__(spark, folders, state_dir)
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str, files_per_trigger: int = 1):
+        super().__init__(spark, folders, state_dir, files_per_trigger)
         self.alerts = PublishedTable(spark, f"{self.state_dir}/alerts")
         self.events = PublishedTable(spark, f"{self.state_dir}/events")
 
@@ -252,8 +256,8 @@ class AnomalyJob(AlertJob):
 
     count_amounts = True
 
-    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str, settings: RunSettings):
-        super().__init__(spark, folders, state_dir)
+    def __init__(self, spark: SparkSession, folders: dict[str, str], state_dir: str, settings: RunSettings, files_per_trigger: int = 1):
+        super().__init__(spark, folders, state_dir, files_per_trigger)
         self.settings = settings
 
     def current_alerts(self) -> DataFrame:
