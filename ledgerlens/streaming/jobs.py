@@ -11,16 +11,17 @@ counting rows.
 usual way to run a stream as a scheduled catch-up; ``start()`` returns the
 running query for continuous use.
 
-Cleaning is applied per row exactly as in the batch jobs.  Whole-row
-repeats are removed with streaming deduplication, whose state holds one
-entry per distinct row: repeats are dropped however late they arrive, as the
-batch semantics require, so the state grows with the distinct rows (keep it
-in the RocksDB state store for large inputs).
+Cleaning is applied per row exactly as in the batch jobs.  The distinct rows so
+far are kept as a table beside the checkpoint, and whole-row repeats are dropped
+however late they arrive, as the batch semantics require.  A micro-batch reads
+only the stored rows of its own load days, so no state is held in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +33,7 @@ from ledgerlens.operators.rules import flag_anomalies, late_refund
 from ledgerlens.plans.stored_orders import StoredOrders
 from ledgerlens.schemas import FLAG_COLUMNS, MONEY_SUM, PAYMENTS, RAW_SCHEMAS, REFUNDS, TABLES, clean_schema
 from ledgerlens.sources.tables import ShopTables
-from ledgerlens.streaming.published import PublishedTable
+from ledgerlens.streaming.published import DistinctRows, PublishedTable
 
 SOURCE = "source_table"
 
@@ -101,57 +102,75 @@ class StreamJob:
             raise query.exception()
 
 
-def cleaned_stream(raw: DataFrame, table: str) -> DataFrame:
-    """Rows cleaned as in the batch jobs, each distinct row passed on once."""
-    return cleaning.clean(raw, table)
-
+class ExportJob(StreamJob):
+    """One export's cleaned rows, of which each micro-batch stores those that are new.
 
-class KeyedAggregateJob(StreamJob):
-    """A streaming aggregate of which each micro-batch publishes the changed rows."""
+    Jobs that publish more override ``publish``.
+    """
 
-    def __init__(self, spark, state_dir, aggregate: DataFrame, keys: list[str]):
+    def __init__(self, spark: SparkSession, table: str, folder: str, state_dir: str, files_per_trigger: int = 1):
         super().__init__(spark, state_dir)
-        self.aggregate = aggregate
-        self.keys = keys
-        self.table = PublishedTable(spark, f"{self.state_dir}/table")
+        self.source = table
+        self.stream = export_stream(spark, folder, table, files_per_trigger)
+        self.taken = DistinctRows(spark, f"{self.state_dir}/rows", clean_schema(table))
+
+    def publish(self, batch_id: int) -> None:
+        """What to publish after a micro-batch besides its new rows."""
 
     def writer(self):
-        table = self.table
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            self.taken.add(batch_id, cleaning.keyed_rows(batch, self.source))
+            self.publish(batch_id)
 
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            table.publish(batch_id, batch)
+        return self.stream.writeStream.outputMode("append").foreachBatch(take_in)
 
-        return self.aggregate.writeStream.outputMode("update").foreachBatch(publish)
+
+class PaymentDedupJob(ExportJob):
+    """Cleaned payments, each distinct row appended once to a Parquet table."""
+
+    def __init__(self, spark: SparkSession, payments_folder: str, state_dir: str, files_per_trigger: int = 1):
+        super().__init__(spark, PAYMENTS, payments_folder, state_dir, files_per_trigger)
 
     def current(self) -> DataFrame:
-        return self.table.latest_by(self.keys)
+        return self.taken.all().select(*clean_schema(PAYMENTS).names)
 
 
-def payment_totals_job(spark: SparkSession, payments_folder: str, state_dir: str, files_per_trigger: int = 1) -> KeyedAggregateJob:
-    """Per order id, successful payment sum and earliest time, kept current as payments arrive."""
-    paid = cleaning.successful_payments(cleaned_stream(export_stream(spark, payments_folder, PAYMENTS, files_per_trigger), PAYMENTS))
-    return KeyedAggregateJob(spark, state_dir, reconcile.payment_totals(paid), ["order_id"])
+class KeyedAggregateJob(ExportJob):
+    """An aggregate by ``keys``, to which each micro-batch adds what its new rows come to.
 
+    ``figures`` names the aggregate's other columns, each with the function that
+    puts the figures of several micro-batches together.
+    """
 
-def refund_totals_job(spark: SparkSession, refunds_folder: str, state_dir: str, files_per_trigger: int = 1) -> KeyedAggregateJob:
-    """Per order id, refund sum and earliest time, kept current as refunds arrive."""
-    refunds = cleaned_stream(export_stream(spark, refunds_folder, REFUNDS, files_per_trigger), REFUNDS)
-    return KeyedAggregateJob(spark, state_dir, reconcile.refund_totals(refunds), ["order_id"])
+    def __init__(self, *source, aggregate: Callable[[DataFrame], DataFrame], keys: list[str], figures: dict[str, Callable[[str], Column]], files_per_trigger: int = 1):
+        super().__init__(*source, files_per_trigger)
+        self.aggregate, self.keys, self.figures = aggregate, keys, figures
+        self.table = PublishedTable(self.spark, f"{self.state_dir}/table")
 
+    def publish(self, batch_id: int) -> None:
+        self.table.publish(batch_id, self.aggregate(self.taken.edition(batch_id)))
 
-class PaymentDedupJob(StreamJob):
-    """Cleaned payments, each distinct row appended once to a Parquet table."""
+    def current(self) -> DataFrame:
+        """The aggregate over all rows so far."""
+        parts = self.table.all()
+        return parts.groupBy(*self.keys).agg(*(put(c).cast(parts.schema[c].dataType).alias(c) for c, put in self.figures.items()))
 
-    def __init__(self, spark, payments_folder: str, state_dir: str, files_per_trigger: int = 1):
-        super().__init__(spark, state_dir)
-        self.table_path = f"{self.state_dir}/table"
-        self.rows = cleaned_stream(export_stream(spark, payments_folder, PAYMENTS, files_per_trigger), PAYMENTS)
 
-    def writer(self):
-        return self.rows.writeStream.outputMode("append").format("parquet").option("path", self.table_path)
+def payment_totals_job(spark: SparkSession, payments_folder: str, state_dir: str, files_per_trigger: int = 1) -> KeyedAggregateJob:
+    """Per order id, successful payment sum and earliest time, kept current as payments arrive."""
+    return KeyedAggregateJob(
+        spark, PAYMENTS, payments_folder, state_dir, files_per_trigger=files_per_trigger, keys=["order_id"],
+        aggregate=lambda payments: reconcile.payment_totals(cleaning.successful_payments(payments)),
+        figures={"success_sum": F.sum, "first_success_time": F.min},
+    )
 
-    def current(self) -> DataFrame:
-        return self.spark.read.schema(clean_schema(PAYMENTS)).parquet(self.table_path)
+
+def refund_totals_job(spark: SparkSession, refunds_folder: str, state_dir: str, files_per_trigger: int = 1) -> KeyedAggregateJob:
+    """Per order id, refund sum and earliest time, kept current as refunds arrive."""
+    return KeyedAggregateJob(
+        spark, REFUNDS, refunds_folder, state_dir, files_per_trigger=files_per_trigger, keys=["order_id"],
+        aggregate=reconcile.refund_totals, figures={"refund_sum": F.sum, "first_refund_time": F.min},
+    )
 
 
 def hourly_gateway_windows_job(
@@ -160,22 +179,21 @@ def hourly_gateway_windows_job(
     """Successful payments per gateway and hour of payment time; rows loaded too late counted apart.
 
     A row is late when it was loaded more than ``late_hours`` after its
-    payment time; undated rows are left out.  The state holds one entry per
-    (hour, gateway, late) group, which is bounded by the time span of the
-    data and the gateway names, not by the number of payments.
+    payment time; undated rows are left out.
     """
-    paid = cleaning.successful_payments(cleaned_stream(export_stream(spark, payments_folder, PAYMENTS, files_per_trigger), PAYMENTS))
-    dated = paid.where(F.col("payment_datetime").isNotNull())
     late = micros_between(F.col("payment_datetime"), F.col("ingested_at")) > F.lit(late_hours * MICROS_PER_HOUR)
-    agg = dated.groupBy(
-        F.window("payment_datetime", "1 hour").start.alias("window_start"),
-        F.col("gateway"),
-        late.alias("late"),
-    ).agg(
-        F.count(F.lit(1)).alias("payments"),
-        F.coalesce(F.sum("paid_amount"), F.lit(0)).cast(MONEY_SUM).alias("paid_sum"),
+
+    def by_hour(payments: DataFrame) -> DataFrame:
+        dated = cleaning.successful_payments(payments).where(F.col("payment_datetime").isNotNull())
+        return dated.groupBy(F.window("payment_datetime", "1 hour").start.alias("window_start"), "gateway", late.alias("late")).agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.coalesce(F.sum("paid_amount"), F.lit(0)).cast(MONEY_SUM).alias("paid_sum"),
+        )
+
+    return KeyedAggregateJob(
+        spark, PAYMENTS, payments_folder, state_dir, files_per_trigger=files_per_trigger, keys=["window_start", "gateway", "late"],
+        aggregate=by_hour, figures={"payments": F.sum, "paid_sum": F.sum},
     )
-    return KeyedAggregateJob(spark, state_dir, agg, ["window_start", "gateway", "late"])
 
 
 class OrderViewJob(StreamJob):
@@ -186,8 +204,8 @@ class OrderViewJob(StreamJob):
     their order are kept and count once it arrives; nothing is dropped for
     lateness.  Jobs that publish more override ``publish``.
 
-    Each micro-batch brings the whole view up to date, so its cost grows with
-    all rows so far: for a long history raise ``files_per_trigger`` (files of
+    A micro-batch writes only the orders that it touches, but looks for them among
+    all orders so far: for a long history raise ``files_per_trigger`` (files of
     each export in one micro-batch) instead of taking many small steps.
     """
 

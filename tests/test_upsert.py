@@ -66,8 +66,10 @@ def test_a_merge_rewrites_only_touched_buckets(spark, tables, scratch):
     one = tables.orders.where("order_id is not null and order_amount is not null").limit(1).withColumn("shipping_note", F.lit("moved"))
     store.merge(ShopTables(one, tables.payments.limit(0), tables.refunds.limit(0)))
     after = set(store.view().inputFiles())
-    assert {f.split("bucket=")[1].split("/")[0] for f in before - after} == {f.split("bucket=")[1].split("/")[0] for f in after - before}
+    assert before <= after
     assert 0 < len(after - before) < 4
+    written = spark.read.parquet(*(after - before))
+    assert {r.order_id for r in written.collect()} == {one.first().order_id}
 
 
 def test_a_day_reads_its_own_files(loads):
@@ -94,3 +96,22 @@ def test_fences_follow_the_merges(spark, tables, scratch):
         assert store.fences() == amount_fences(store.view())
     with pytest.raises(ValueError, match="count_amounts"):
         StoredOrders(spark, scratch).fences()
+
+
+def test_a_merge_writes_no_more_than_it_changes(spark, scratch):
+    """A day's few rows, one in every bucket, leave the other orders of these buckets alone."""
+    orders = spark.range(4000).selectExpr(
+        "string(id) AS order_id", "'c' AS customer_id", "'01-03-2025 10:00' AS order_datetime", "'5' AS order_amount",
+        "'web' AS channel", "string(null) AS shipping_note", "timestamp_ntz'2025-03-02 00:00:00' AS ingested_at")
+    payments = orders.selectExpr(
+        "order_id AS payment_id", "order_id", "order_datetime AS payment_datetime", "'5' AS paid_amount", "'SUCCESS' AS payment_status",
+        "'card' AS gateway", "timestamp_ntz'2025-03-03 00:00:00' AS ingested_at").where("order_id < 40")
+    refunds = payments.selectExpr("payment_id AS refund_id", "order_id", "payment_datetime AS refund_datetime", "'1' AS refund_amount", "ingested_at").limit(0)
+    store = StoredOrders(spark, scratch, buckets=4)
+    store.merge(ShopTables(orders, payments.limit(0), refunds))
+    before = set(store.view().inputFiles())
+    store.merge(ShopTables(orders.limit(0), payments, refunds))
+    written = spark.read.parquet(*(set(store.view().inputFiles()) - before))
+    assert written.count() == payments.count() < 2000
+    assert store.view().count() == 4000
+    assert store.view().where("success_sum = 5").count() == payments.count()
