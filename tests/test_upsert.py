@@ -115,3 +115,20 @@ def test_a_merge_writes_no_more_than_it_changes(spark, scratch):
     assert written.count() == payments.count() < 2000
     assert store.view().count() == 4000
     assert store.view().where("success_sum = 5").count() == payments.count()
+
+
+def test_stored_rows_of_other_orders_are_not_shuffled(spark, tmp_path):
+    """Of many stored rows, a merge of few orders sends only theirs to the tasks that compare ids."""
+    spark.range(50_000).selectExpr("string(id) AS order_id", "id AS n").write.parquet(str(tmp_path / "stored"))
+    spark.range(0, 50_000, 1000).selectExpr("string(id) AS order_id").write.parquet(str(tmp_path / "ids"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for ids too many to broadcast
+    try:
+        found = stored_orders.rows_of_ids(spark.read.parquet(str(tmp_path / "stored")), spark.read.parquet(str(tmp_path / "ids")).distinct())
+        assert sorted(r.n for r in found.collect()) == list(range(0, 50_000, 1000))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # the join on the ids comes last, after the one that drops rows by their hash
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert "order_id" in joins[0] and "marks" not in joins[0] and "word" in joins[1]
