@@ -20,6 +20,9 @@ TIMES = {
     "03-06-2025 09:05": dt.datetime(2025, 6, 3, 9, 5),
     "03-06-2025  09:05": dt.datetime(2025, 6, 3, 9, 5),
     "03-06-2025\t09:05": dt.datetime(2025, 6, 3, 9, 5),
+    "3-6-2025\t9:5": dt.datetime(2025, 6, 3, 9, 5),
+    "3-12-2025 \t 9:05": dt.datetime(2025, 12, 3, 9, 5),
+    "01-01-0000 10:00": None,
     "09-03-2025 02:30": dt.datetime(2025, 3, 9, 2, 30),
     "29-02-2024 23:59": dt.datetime(2024, 2, 29, 23, 59),
     "2025-06-03 09:05": None,
@@ -62,6 +65,14 @@ def test_event_times(spark):
     assert got == TIMES
 
 
+def test_times_are_not_split_by_a_pattern(spark):
+    """It would be compiled for each field of each value, and cost more than all the rest of cleaning a row."""
+    parsed = spark.range(1).select(parse_event_time(F.col("id").cast("string")).alias("p"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "make_timestamp" in plan
+    assert "split(" not in plan
+
+
 def test_amounts(spark):
     df = spark.createDataFrame([(k,) for k in AMOUNTS], "a string")
     got = {r.a: r.p for r in df.select("a", parse_money(F.col("a")).alias("p")).collect()}
